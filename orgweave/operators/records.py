@@ -59,13 +59,15 @@ def stints(employments: DataFrame) -> DataFrame:
     Columns: person_id, company_id, start_date (DATE), employment_title,
     start_text, end_text, end_date (DATE), loaded_at, source_file, pos.
 
-    Records are hash-partitioned on (person_id, company_id) once; the stint
-    aggregation and any later per person-and-employer aggregation reuse that
-    partitioning instead of shuffling again.  No employer is hot under this key.
+    Records are hash-partitioned on person_id once; the stint aggregation, any
+    later per person-and-employer aggregation and per-person windows reuse that
+    partitioning instead of shuffling again.  A person holds a handful of jobs,
+    so no partition is hot under this key, while an employer can hold a tenth
+    of all rows.
     """
     rows = (
         valid_employments(employments)
-        .repartition("person_id", "company_id")
+        .repartition("person_id")
         .withColumn("_start", parse_job_date("start_date"))
     )
     last = latest_by(

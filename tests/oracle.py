@@ -29,19 +29,19 @@ def norm(value):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
         return round(float(value), 6)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
     return value
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(norm(v) for v in row) for row in df.collect()), key=repr)
+    return sorted((tuple(norm(v) for v in tuple(row)) for row in df.collect()), key=repr)
 
 
 def rows_of_sql(data_dir: str, sql: str) -> list[tuple]:
