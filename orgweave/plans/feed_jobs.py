@@ -28,7 +28,7 @@ def explode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB's JSON reader accepts trailing commas and rejects raw tabs inside
 # strings; the reference statements rule out the first and escape the second.
-_FEED_SQL = """
+FEED_SQL = """
 WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM feed_messages),
 m AS (
   SELECT topic, "partition", "offset", "timestamp", value,
@@ -52,7 +52,7 @@ r AS (
   SELECT topic, "partition", "offset", "timestamp", unnest(elems) AS rec, generate_subscripts(elems, 1) - 1 AS pos
   FROM v WHERE valid)"""
 
-EXPLODE_MESSAGES_SQL = f"""{_FEED_SQL}
+EXPLODE_MESSAGES_SQL = f"""{FEED_SQL}
 SELECT topic, "partition", "offset", CAST(pos AS INTEGER) AS pos, CAST(rec AS VARCHAR) AS record FROM r
 """
 
@@ -65,7 +65,7 @@ def change_feed_read(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TO
     return records.select("partition", "offset", F.col("pos").cast("int").alias("pos"), "timestamp", "record")
 
 
-CHANGE_FEED_READ_SQL = f"""{_FEED_SQL}
+CHANGE_FEED_READ_SQL = f"""{FEED_SQL}
 SELECT "partition", "offset", CAST(pos AS INTEGER) AS pos, "timestamp", CAST(rec AS VARCHAR) AS record
 FROM r WHERE topic = '{DEFAULT_TOPIC}'
 """
@@ -78,7 +78,7 @@ def parse_company_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _INT = "('BIGINT','UBIGINT')"
-PARSE_COMPANY_CHANGES_SQL = f"""{_FEED_SQL},
+PARSE_COMPANY_CHANGES_SQL = f"""{FEED_SQL},
 t AS (
   SELECT "offset", pos, rec,
     coalesce(json_type(rec, '$.company_id') IN {_INT}, false) AS id_ok,
@@ -107,7 +107,7 @@ def write_quarantine(decoded: DataFrame, out_dir: str) -> None:
     ).write.mode("append").parquet(out_dir)
 
 
-QUARANTINE_MESSAGES_SQL = f"""{_FEED_SQL}
+QUARANTINE_MESSAGES_SQL = f"""{FEED_SQL}
 SELECT topic, "partition", "offset", "timestamp", reason FROM v WHERE reason IS NOT NULL
 """
 
@@ -217,7 +217,7 @@ def patch_acquisitions_from_feed(spark: SparkSession, data_dir: str) -> DataFram
     return latest_by(start.unionByName(patched), keys, ["merged_into_parent_company"], order=F.col("_order"))
 
 
-PATCH_ACQUISITIONS_FROM_FEED_SQL = f"""{_FEED_SQL},
+PATCH_ACQUISITIONS_FROM_FEED_SQL = f"""{FEED_SQL},
 ch AS (
   SELECT "offset", pos, rec FROM r WHERE topic = 'acq_companies'
     AND coalesce(json_type(rec, '$.parent_company_id') IN {_INT}, false)
@@ -286,7 +286,7 @@ def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ORGANIZATION_HISTORY_SQL = f"""{_FEED_SQL},
+ORGANIZATION_HISTORY_SQL = f"""{FEED_SQL},
 ch AS (
   SELECT "offset", pos, "timestamp", rec FROM r WHERE topic = 'companies'
     AND coalesce(json_type(rec, '$.company_id') IN {_INT}, false)
