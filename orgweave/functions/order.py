@@ -27,8 +27,15 @@ def latest_by(
     keys: Sequence[str],
     columns: Sequence[str],
     order: Column | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per key with ``columns`` taken from the key's last record."""
+    """One row per key with ``columns`` taken from the key's last record.
+
+    ``extra`` maps output names to aggregates computed in the same pass.
+    """
     order = arrival_order() if order is None else order
+    extra = extra or {}
     picked = F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_last")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns])
+    return df.groupBy(*keys).agg(picked, *[agg.alias(name) for name, agg in extra.items()]).select(
+        *keys, *[F.col(f"_last.{c}").alias(c) for c in columns], *extra
+    )

@@ -51,12 +51,20 @@ class GraphStore:
     def write(self, tables: dict[str, DataFrame], version: int | None = None) -> int:
         """Write all tables as one new version and publish it by writing the marker last."""
         version = self.next_version() if version is None else version
-        base = self._version_dir(version)
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        self._fs.create(self._path(f"{base}/{MARKER}")).close()
+            self.write_table(version, name, df)
+        self.publish(version)
         return version
 
+    def write_table(self, version: int, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of an unpublished version and return it as read back."""
+        path = f"{self._version_dir(version)}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def publish(self, version: int) -> None:
+        self._fs.create(self._path(f"{self._version_dir(version)}/{MARKER}")).close()
+
     def has(self, version: int) -> bool:
         return self._fs.exists(self._path(f"{self._version_dir(version)}/{MARKER}"))
 

@@ -65,9 +65,8 @@ def last_change(changes: DataFrame, keys: list[str], columns: list[str]) -> Data
 def seed_organizations(companies: DataFrame) -> DataFrame:
     """Organizations from the landing records: each company's last record, created at its first load."""
     rows = companies.where(F.col("company_id").isNotNull())
-    last = latest_by(rows, ["company_id"], ["company_name", "headcount"])
-    first = rows.groupBy("company_id").agg(F.min("loaded_at").alias("created"))
-    return last.join(first, "company_id").withColumn("updated", F.lit(None).cast("timestamp"))
+    last = latest_by(rows, ["company_id"], ["company_name", "headcount"], extra={"created": F.min("loaded_at")})
+    return last.withColumn("updated", F.lit(None).cast("timestamp"))
 
 
 def company_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> dict[str, DataFrame]:
@@ -100,12 +99,8 @@ def seed_graph(companies: DataFrame, acquisitions: DataFrame, employments: DataF
     """All graph tables from landing rows with non-null keys (no file is rejected)."""
 
     def stamped(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-        last = latest_by(rows, keys, columns)
-        first = rows.groupBy(*keys).agg(F.min("loaded_at").alias("created"))
-        joined = last.alias("l").join(first.alias("f"), [F.col(f"l.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys])
-        return joined.select(*[F.col(f"l.{k}") for k in keys], *[F.col(f"l.{c}") for c in columns], "created").withColumn(
-            "updated", F.lit(None).cast("timestamp")
-        )
+        last = latest_by(rows, keys, columns, extra={"created": F.min("loaded_at")})
+        return last.withColumn("updated", F.lit(None).cast("timestamp"))
 
     acq = acquisitions.where(F.col("parent_company_id").isNotNull() & F.col("acquired_company_id").isNotNull())
     emp = employments.where(F.col("person_id").isNotNull() & F.col("company_id").isNotNull())
@@ -142,73 +137,83 @@ def derive_edges(organizations: DataFrame, acquisitions: DataFrame, stints: Data
 
 
 def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
-    """A handler applying all three topics, routed by topic, in the order a seed load uses."""
+    """A handler applying all three topics, routed by topic, in the order a seed load uses.
+
+    Three stages: the batch's typed changes; the upserted node, stint and
+    acquisition tables; then the edges, from the tables written before.
+    """
 
-    def handle(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> dict[str, DataFrame]:
+    def handle(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> list:
         offsets = state.get("offsets")
         fresh = new_deliveries(batch, offsets)
         decoded = decode_messages(fresh)
         records = message_records(decoded)
         company = typed_changes(records, COMPANIES)
         acq = typed_changes(records, ACQUISITIONS)
-        person = typed_changes(records, PERSONS)
-
-        organizations = upsert(
-            state["organizations"], last_change(company, ["company_id"], ["company_name", "headcount"]),
-            ["company_id"], ["company_name", "headcount"], stamp,
-        )
-        acquisitions = upsert(
-            state["acquisitions"], last_change(acq, list(ACQUISITIONS.keys), ["merged_into_parent_company"]),
-            list(ACQUISITIONS.keys), ["merged_into_parent_company"], stamp,
-        )
-        subsidiaries = upsert(
-            state["subsidiaries"],
-            last_change(acq, ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"]),
-            ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"], stamp,
-        )
-        persons = upsert(
-            state["persons"],
-            last_change(person, ["person_id"], ["company_id", "employment_title", "start_date", "end_date"]),
-            ["person_id"], ["company_id", "employment_title", "start_date", "end_date"], stamp,
-        )
-        stints = upsert(
-            state["stints"],
-            last_change(_stint_rows(person), STINT_KEYS, ["employment_title", "end_date"]),
-            STINT_KEYS, ["employment_title", "end_date"], stamp,
-        )
-
-        known = organizations.select("company_id")
-        arrived = known.join(state["organizations"].select("company_id"), "company_id", "left_anti")
-        # ACQUIRED edges are never withdrawn: add the batch's pairs and the pairs whose parent just arrived.
-        touched_pairs = acq.where("applicable").select(*ACQUISITIONS.keys).unionByName(
-            acquisitions.join(arrived.withColumnRenamed("company_id", "parent_company_id"), "parent_company_id", "left_semi")
-            .select(*ACQUISITIONS.keys)
-        ).distinct()
-        new_acquired = acquired_for(touched_pairs, known)
-        # Person edges are recomputed for every person-employer pair the batch touched or whose company arrived.
-        touched_people = person.where("applicable").select("person_id", "company_id").unionByName(
-            stints.join(arrived, "company_id", "left_semi").select("person_id", "company_id")
-        ).distinct()
-        recomputed = person_edges_for(stints.join(touched_people, ["person_id", "company_id"], "left_semi"), known, as_of)
-        touched_edges = touched_people.select(F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
-        kept = state["edges"].join(
-            touched_edges.withColumn("_person_edge", F.lit(True)), ["src", "dst"], "left"
-        ).where(F.col("_person_edge").isNull() | (F.col("type") == ACQUIRED)).drop("_person_edge")
-        edges = kept.unionByName(new_acquired).unionByName(recomputed).distinct()
-
+        person = _stint_rows(typed_changes(records, PERSONS).withColumn("start_text", F.col("start_date")).withColumn("end_text", F.col("end_date")))
         columns = ["topic", "partition", "offset", "pos", "applicable"]
         parsed = company.select(columns).unionByName(acq.select(columns)).unionByName(person.select(columns))
-        return {
-            "organizations": organizations,
-            "acquisitions": acquisitions,
-            "subsidiaries": subsidiaries,
-            "persons": persons,
-            "stints": stints,
-            "edges": edges,
+        changes = {
+            "company_changes": company.where("applicable"),
+            "acquisition_changes": acq.where("applicable"),
+            "person_changes": person.where("applicable"),
             "offsets": advance_offsets(offsets, fresh),
             "set_aside": set_aside(decoded, parsed).withColumn("batch_id", F.lit(batch_id)),
         }
 
+        def upserts(w: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            people = w["person_changes"].drop("start_date", "end_date").withColumnRenamed("start_text", "start_date").withColumnRenamed("end_text", "end_date")
+            return {
+                "organizations": upsert(
+                    state["organizations"], last_change(w["company_changes"], ["company_id"], ["company_name", "headcount"]),
+                    ["company_id"], ["company_name", "headcount"], stamp,
+                ),
+                "acquisitions": upsert(
+                    state["acquisitions"],
+                    last_change(w["acquisition_changes"], list(ACQUISITIONS.keys), ["merged_into_parent_company"]),
+                    list(ACQUISITIONS.keys), ["merged_into_parent_company"], stamp,
+                ),
+                "subsidiaries": upsert(
+                    state["subsidiaries"],
+                    last_change(w["acquisition_changes"], ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"]),
+                    ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"], stamp,
+                ),
+                "persons": upsert(
+                    state["persons"],
+                    last_change(people, ["person_id"], ["company_id", "employment_title", "start_date", "end_date"]),
+                    ["person_id"], ["company_id", "employment_title", "start_date", "end_date"], stamp,
+                ),
+                "stints": upsert(
+                    state["stints"],
+                    last_change(w["person_changes"], STINT_KEYS, ["employment_title", "end_date"]),
+                    STINT_KEYS, ["employment_title", "end_date"], stamp,
+                ),
+            }
+
+        def edges(w: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            known = w["organizations"].select("company_id")
+            arrived = known.join(state["organizations"].select("company_id"), "company_id", "left_anti")
+            # ACQUIRED edges are never withdrawn: add the batch's pairs and those whose parent just arrived.
+            touched_pairs = w["acquisition_changes"].select(*ACQUISITIONS.keys).unionByName(
+                w["acquisitions"].join(arrived.withColumnRenamed("company_id", "parent_company_id"), "parent_company_id", "left_semi")
+                .select(*ACQUISITIONS.keys)
+            ).distinct()
+            new_acquired = acquired_for(touched_pairs, known)
+            # Person edges are recomputed for every pair the batch touched or whose company just arrived.
+            touched_people = w["person_changes"].select("person_id", "company_id").unionByName(
+                w["stints"].join(arrived, "company_id", "left_semi").select("person_id", "company_id")
+            ).distinct()
+            recomputed = person_edges_for(
+                w["stints"].join(touched_people, ["person_id", "company_id"], "left_semi"), known, as_of
+            )
+            touched_edges = touched_people.select(F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
+            kept = state["edges"].join(
+                touched_edges.withColumn("_person_edge", F.lit(True)), ["src", "dst"], "left"
+            ).where(F.col("_person_edge").isNull() | (F.col("type") == ACQUIRED)).drop("_person_edge")
+            return {"edges": kept.unionByName(new_acquired).unionByName(recomputed).distinct()}
+
+        return [changes, upserts, edges]
+
     return handle
 
 

@@ -2,7 +2,9 @@
 
 Each micro-batch is handed to a handler together with the newest complete
 state; the handler returns the next state's tables, which are written as the
-version numbered ``batch_id + 1`` with the completion marker written last.
+version numbered ``batch_id + 1`` with the completion marker written last.  A
+handler may return stages: later stages are functions of the tables already
+written for the version, read back, so shared results are computed once.
 
 * A batch whose version is already complete is skipped, so a replay after a
   restart changes nothing.
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from orgweave.plans.store import GraphStore
 from orgweave.sources.tables import SCHEMAS
 
-Handler = Callable[[DataFrame, dict[str, DataFrame], F.Column, int], dict[str, DataFrame]]
+Stage = dict[str, DataFrame] | Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
+Handler = Callable[[DataFrame, dict[str, DataFrame], F.Column, int], Stage | list[Stage]]
 
 
 def read_feed_stream(
@@ -77,7 +80,13 @@ def run_stream(
         stamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
         batch = batch.persist()
         try:
-            store.write(handler(batch, state, stamp, batch_id), version)
+            stages = handler(batch, state, stamp, batch_id)
+            written: dict[str, DataFrame] = {}
+            for stage in stages if isinstance(stages, list) else [stages]:
+                tables = stage(written) if callable(stage) else stage
+                for name, df in tables.items():
+                    written[name] = store.write_table(version, name, df)
+            store.publish(version)
         finally:
             batch.unpersist()
         done.append(version)
