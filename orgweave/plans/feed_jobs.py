@@ -238,11 +238,21 @@ SELECT parent_company_id, acquired_company_id, merged_into_parent_company FROM (
 """
 
 
-def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
+# Records per chunk of a company's history: a landing file is cut into chunks of
+# this many positions, the feed into chunks of this many offsets.
+HISTORY_CHUNK = 100_000
+
+
+def organization_history(spark: SparkSession, data_dir: str, chunk_size: int = HISTORY_CHUNK) -> DataFrame:
     """Each company's versions over the landing files and then the change feed, with validity periods.
 
     A record opens a new version when its (company_name, headcount) differs,
     nulls equal, from the company's current one.
+
+    A company re-sent throughout the data is never sorted in one task: its
+    records are cut into chunks (a landing file's positions, or a range of feed
+    offsets), windows run per company and chunk, and chunk boundaries are
+    stitched with a per-chunk table that is far smaller than the records.
     """
     landing = read_table(spark, data_dir, "company_records").where(F.col("company_id").isNotNull())
     start = landing.select(
@@ -254,6 +264,10 @@ def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(0).alias("src"), F.col("loaded_at").alias("t"), F.col("source_file").alias("f"),
             F.col("pos").cast("long").alias("p"), F.lit(0).cast("long").alias("q"),
         ).alias("_order"),
+        F.struct(
+            F.lit(0).alias("src"), F.col("loaded_at").alias("t"), F.col("source_file").alias("f"),
+            F.floor(F.col("pos") / chunk_size).alias("b"),
+        ).alias("_chunk"),
     )
     changes = typed_changes(message_records(_decoded(spark, data_dir)), COMPANIES).where("applicable")
     feed = changes.select(
@@ -265,24 +279,55 @@ def organization_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(1).alias("src"), F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("string").alias("f"),
             F.col("offset").alias("p"), F.col("pos").cast("long").alias("q"),
         ).alias("_order"),
+        F.struct(
+            F.lit(1).alias("src"), F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("string").alias("f"),
+            F.floor(F.col("offset") / chunk_size).alias("b"),
+        ).alias("_chunk"),
     )
     rows = start.unionByName(feed)
-    w = Window.partitionBy("company_id").orderBy("_order")
-    prev = F.lag(F.struct("company_name", "headcount")).over(w)
-    first = F.row_number().over(w) == 1
-    opened = rows.select(
-        "company_id", "company_name", "headcount", "valid_from", "_order",
-        (first | ~F.struct("company_name", "headcount").eqNullSafe(prev)).alias("_new"),
-    ).where("_new")
-    v = Window.partitionBy("company_id").orderBy("_order")
-    return opened.select(
+    value = F.struct("company_name", "headcount")
+    in_chunk = Window.partitionBy("company_id", "_chunk").orderBy("_order")
+    by_chunk = Window.partitionBy("company_id").orderBy("_chunk")
+
+    # The last value of each chunk, handed to the first record of the next chunk.
+    chunk_last = rows.groupBy("company_id", "_chunk").agg(F.max_by(value, "_order").alias("_last"))
+    chunk_prev = chunk_last.select("company_id", "_chunk", F.lag("_last").over(by_chunk).alias("_prev_chunk"))
+    marked = rows.select(
+        "*",
+        F.lag(value).over(in_chunk).alias("_prev_in_chunk"),
+        (F.row_number().over(in_chunk) == 1).alias("_first_in_chunk"),
+    ).join(chunk_prev, ["company_id", "_chunk"])
+    previous = F.when(F.col("_first_in_chunk"), F.col("_prev_chunk")).otherwise(F.col("_prev_in_chunk"))
+    opened = marked.where(previous.isNull() | ~value.eqNullSafe(previous)).select(
+        "company_id", "company_name", "headcount", "valid_from", "_order", "_chunk"
+    )
+
+    # Version numbers and validity ends: within a chunk by window, across chunks
+    # by the chunk's count of versions and its first version's start.
+    per_chunk = opened.groupBy("company_id", "_chunk").agg(
+        F.count("*").alias("_n"), F.min_by("valid_from", "_order").alias("_first_from")
+    )
+    carried = per_chunk.select(
+        "company_id",
+        "_chunk",
+        F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first_from").over(by_chunk).alias("_next_from"),
+        F.lead("_n").over(by_chunk).isNotNull().alias("_has_next"),
+    )
+    numbered = opened.select(
+        "*",
+        F.row_number().over(in_chunk).alias("_k"),
+        F.lead("valid_from").over(in_chunk).alias("_lead_from"),
+        F.lead("valid_from").over(in_chunk).isNull().alias("_last_in_chunk"),
+    ).join(carried, ["company_id", "_chunk"])
+    return numbered.select(
         "company_id",
-        F.row_number().over(v).cast("int").alias("version"),
+        (F.col("_before") + F.col("_k")).cast("int").alias("version"),
         "company_name",
         "headcount",
         "valid_from",
-        F.lead("valid_from").over(v).alias("valid_to"),
-        F.lead("valid_from").over(v).isNull().alias("is_current"),
+        F.when(F.col("_last_in_chunk"), F.col("_next_from")).otherwise(F.col("_lead_from")).alias("valid_to"),
+        (F.col("_last_in_chunk") & ~F.col("_has_next")).alias("is_current"),
     )
 
 

@@ -79,3 +79,16 @@ def test_decoding_edge_cases(spark):
     }
     records = message_records(decode_messages(df)).where("topic = 'companies'").collect()
     assert [json.loads(r.record)["company_name"] for r in records] == ["A|B\tC"]
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_history_with_small_chunks(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(j.organization_history(spark, data_dir, chunk_size=3), data_dir, j.ORGANIZATION_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_late_messages_with_small_buckets(spark, request, folder, monkeypatch):
+    data_dir = request.getfixturevalue(folder)
+    monkeypatch.setattr(j, "LATE_BUCKET", 7)
+    assert_same(j.feed_late_messages(spark, data_dir), data_dir, j.FEED_LATE_MESSAGES_SQL)
