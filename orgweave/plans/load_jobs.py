@@ -251,7 +251,15 @@ def recently_changed(
     orgs = upsert_organizations(spark, data_dir).select(F.lit("Organization").alias("label"), F.col("company_id").alias("id"), "created", "updated")
     subs = upsert_subsidiaries(spark, data_dir).select(F.lit("Subsidiary").alias("label"), F.col("acquired_company_id").alias("id"), "created", "updated")
     people = upsert_persons(spark, data_dir).select(F.lit("Person").alias("label"), F.col("person_id").alias("id"), "created", "updated")
-    nodes = orgs.unionByName(subs).unionByName(people)
+    return changed_within(orgs.unionByName(subs).unionByName(people), now, n)
+
+
+def changed_within(nodes: DataFrame, now: dt.datetime, n: int) -> DataFrame:
+    """label, id, changed_at of nodes whose last change is at most ``n`` whole minutes before ``now``.
+
+    Minutes are truncated toward zero, so 15:59 old counts as 15; a change
+    after ``now`` always qualifies.
+    """
     changed_at = F.coalesce("updated", "created")
     minutes = F.timestamp_diff("MINUTE", changed_at, F.lit(now).cast("timestamp"))
     return nodes.where(minutes <= n).select("label", "id", changed_at.alias("changed_at"))
