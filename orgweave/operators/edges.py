@@ -23,6 +23,7 @@ from orgweave.operators.records import (
     known_companies,
     person_company_status,
     restrict_to_known,
+    STATUS_FIELDS,
     stints,
 )
 
@@ -60,7 +61,7 @@ def graph_edges(companies: DataFrame, acquisitions: DataFrame, employments: Data
     """type, src, dst: the full edge set of the graph at ``as_of``."""
     known = known_companies(companies)
     acquired = acquired_edges(acquisitions, known).select(F.lit(ACQUIRED).alias("type"), "src", "dst")
-    status = known_person_status(stints(employments), known, as_of)
+    status = known_person_status(stints(employments, STATUS_FIELDS), known, as_of)
     return acquired.unionByName(person_edges(status))
 
 

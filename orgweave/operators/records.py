@@ -53,11 +53,17 @@ def valid_employments(employments: DataFrame) -> DataFrame:
     return employments.where(F.col("person_id").isNotNull() & F.col("company_id").isNotNull())
 
 
-def stints(employments: DataFrame) -> DataFrame:
+STINT_FIELDS = ("employment_title", "start_text", "end_text", "end_date", "loaded_at", "source_file", "pos")
+
+
+def stints(employments: DataFrame, fields: tuple[str, ...] = STINT_FIELDS) -> DataFrame:
     """One row per (person_id, company_id, start_date) from the key's last record.
 
-    Columns: person_id, company_id, start_date (DATE), employment_title,
-    start_text, end_text, end_date (DATE), loaded_at, source_file, pos.
+    Columns: person_id, company_id, start_date (DATE) and the requested
+    ``fields`` out of employment_title, start_text, end_text, end_date (DATE),
+    loaded_at, source_file, pos.  Asking only for what a job uses keeps the
+    scan narrow: a title can be long, and fields carried inside the
+    aggregation cannot be pruned later.
 
     Records are hash-partitioned on person_id once; the stint aggregation, any
     later per person-and-employer aggregation and per-person windows reuse that
@@ -65,30 +71,37 @@ def stints(employments: DataFrame) -> DataFrame:
     so no partition is hot under this key, while an employer can hold a tenth
     of all rows.
     """
+    source = {"employment_title": "employment_title", "start_text": "start_date", "end_text": "end_date",
+              "end_date": "end_date", "loaded_at": "loaded_at", "source_file": "source_file", "pos": "pos"}
+    carried = sorted({source[f] for f in fields}, key=list(source.values()).index)
     rows = (
         valid_employments(employments)
         .repartition("person_id")
         .withColumn("_start", parse_job_date("start_date"))
     )
-    last = latest_by(
-        rows,
-        ["person_id", "company_id", "_start"],
-        ["employment_title", "start_date", "end_date", "loaded_at", "source_file", "pos"],
-    )
+    keys = ["person_id", "company_id", "_start"]
+    last = latest_by(rows, keys, carried) if carried else rows.select(*keys).distinct()
+    out = {
+        "employment_title": F.col("employment_title"),
+        "start_text": F.col("start_date"),
+        "end_text": F.col("end_date"),
+        "end_date": parse_job_date("end_date"),
+        "loaded_at": F.col("loaded_at"),
+        "source_file": F.col("source_file"),
+        "pos": F.col("pos"),
+    }
     return last.select(
         "person_id",
         "company_id",
         F.col("_start").alias("start_date"),
-        "employment_title",
-        F.col("start_date").alias("start_text"),
-        F.col("end_date").alias("end_text"),
-        parse_job_date("end_date").alias("end_date"),
-        "loaded_at",
-        "source_file",
-        "pos",
+        *[out[f].alias(f) for f in STINT_FIELDS if f in fields],
     )
 
 
+# The fields a status decision needs.
+STATUS_FIELDS = ("end_date",)
+
+
 def as_date_literal(value: dt.date | str) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)

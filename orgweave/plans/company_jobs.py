@@ -14,6 +14,7 @@ from orgweave.operators.edges import acquired_edges as derive_acquired_edges
 from orgweave.operators.edges import known_person_status
 from orgweave.operators.records import (
     DEFAULT_AS_OF,
+    STATUS_FIELDS,
     acquisition_pairs,
     company_latest,
     known_companies,
@@ -370,7 +371,7 @@ FROM p GROUP BY parent_company_id
 def employees_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer, known or not, with its number of stints and its people, past and present."""
     t = load_tables(spark, data_dir)
-    per_person = stints(t.employments).groupBy("company_id", "person_id").agg(F.count("*").alias("k"))
+    per_person = stints(t.employments, ()).groupBy("company_id", "person_id").agg(F.count("*").alias("k"))
     return per_person.groupBy("company_id").agg(
         F.sum("k").alias("stints"), F.array_sort(F.collect_list("person_id")).alias("people")
     )
@@ -514,7 +515,7 @@ def orphan_employments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     known = known_companies(t.companies)
     return (
-        stints(t.employments)
+        stints(t.employments, ())
         .join(known, "company_id", "left_anti")
         .groupBy("person_id", "company_id")
         .agg(F.count("*").alias("stints"))
@@ -545,7 +546,7 @@ def graph_counts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS
         F.count_distinct(delivery).alias("d"), F.count_distinct("acquired_company_id").alias("n")
     )
     e = t.employments.agg(F.count_distinct(delivery).alias("d"), F.count_distinct("person_id").alias("n"))
-    st = stints(t.employments)
+    st = stints(t.employments, STATUS_FIELDS)
     status = known_person_status(st, known, as_of)
     edges_per_kind = status.agg(
         F.count_if(F.col("has_open")).alias("w"), F.count_if(F.col("has_ended")).alias("x")
@@ -595,7 +596,7 @@ def company_profile(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
         .agg(F.count("*").alias("acquisitions"))
     )
     staff = (
-        person_company_status(stints(t.employments), as_of)
+        person_company_status(stints(t.employments, STATUS_FIELDS), as_of)
         .groupBy("company_id")
         .agg(
             F.count("*").alias("staff"),

@@ -20,6 +20,7 @@ from orgweave.operators.records import (
     known_companies,
     person_company_status,
     restrict_to_known,
+    STATUS_FIELDS,
     stints,
 )
 from orgweave.plans.sql_parts import KNOWN_CTE, PAIRS_CTE, STINTS_CTE, status_cte
@@ -41,7 +42,7 @@ def acquired_alumni_at_acquirer(spark: SparkSession, data_dir: str, as_of: dt.da
         known,
         "acquired_company_id",
     )
-    status = person_company_status(stints(t.employments), as_of)
+    status = person_company_status(stints(t.employments, STATUS_FIELDS), as_of)
     former = status.where("has_ended").select("person_id", F.col("company_id").alias("acquired_company_id"))
     current = status.where("has_open").select("person_id", F.col("company_id").alias("parent_company_id"))
     return (
@@ -68,7 +69,7 @@ def employment_status(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     Start dates are never consulted, so a job starting in the future is current.
     """
     t = load_tables(spark, data_dir)
-    return stints(t.employments).select(
+    return stints(t.employments, STATUS_FIELDS).select(
         "person_id", "company_id", "start_date", "end_date", ended(as_of).alias("ended")
     )
 
@@ -96,7 +97,7 @@ FROM pairs p JOIN known k ON k.company_id = p.parent_company_id
 
 def _status(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return known_person_status(stints(t.employments), known_companies(t.companies), as_of)
+    return known_person_status(stints(t.employments, STATUS_FIELDS), known_companies(t.companies), as_of)
 
 
 def works_at_edges(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -17,6 +17,7 @@ from orgweave.functions.dates import parse_job_date
 from orgweave.functions.order import latest_by
 from orgweave.operators.records import (
     DEFAULT_AS_OF,
+    STATUS_FIELDS,
     acquisition_pairs,
     as_date_literal,
     ended,
@@ -438,7 +439,7 @@ def relink_orphans(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     job_first = valid_employments(t.employments).groupBy("person_id", "company_id").agg(
         F.min("loaded_at").alias("_first")
     )
-    status = person_company_status(stints(t.employments), as_of)
+    status = person_company_status(stints(t.employments, STATUS_FIELDS), as_of)
     late = status.join(job_first, ["person_id", "company_id"]).join(arrival, "company_id").where(
         F.col("_first") < F.col("linked_at")
     )

@@ -104,7 +104,13 @@ def stream_drain_available(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def graph_change_stream(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    feed_dir: str | None = None,
+    file_glob: str = "feed_messages.parquet",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply all three topics, routed by topic, to the seeded graph and return the final edge set.
 
@@ -119,7 +125,8 @@ def graph_change_stream(
     seed = seed_graph(t.companies, t.acquisitions, t.employments, as_of)
     seed["offsets"] = _no_offsets(spark)
     _seed(store, seed)
-    run_stream(spark, read_feed_stream(spark, data_dir), store, graph_batch_handler(as_of))
+    stream = read_feed_stream(spark, feed_dir or data_dir, file_glob, max_files_per_trigger)
+    run_stream(spark, stream, store, graph_batch_handler(as_of))
     return store.read("edges").select("type", "src", "dst")
 
 

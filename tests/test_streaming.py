@@ -66,3 +66,12 @@ def test_restarts_equal_one_run(spark, sf_dir, tmp_path):
     got = sorted(store.read("organizations").select("company_id", "company_name", "headcount").collect())
     assert got == expected
     assert len(store.versions()) >= 5
+
+
+def test_graph_stream_in_several_batches(spark, odd_dir, tmp_path):
+    feed = str(tmp_path / "feed")
+    _stage_feed(odd_dir, feed, 4)
+    edges = j.graph_change_stream(
+        spark, odd_dir, str(tmp_path / "store"), feed_dir=feed, file_glob="feed_*.parquet", max_files_per_trigger=1
+    )
+    assert_same(edges, odd_dir, j.GRAPH_CHANGE_STREAM_SQL)
