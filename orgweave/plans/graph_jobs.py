@@ -52,12 +52,14 @@ def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
             lambda r: r.isNotNull(),
         )
+        # Copies of a delivery are identical, so rows are flagged first and only
+        # the flagged ones, narrowed to their key, are deduplicated.
         parts.append(
-            df.dropDuplicates(["source_file", "pos"]).select(
-                F.lit(table).alias("record_table"), "source_file", "pos", reasons.alias("reasons")
-            )
+            df.select(F.lit(table).alias("record_table"), "source_file", "pos", reasons.alias("reasons"))
+            .where(F.size("reasons") > 0)
+            .dropDuplicates(["source_file", "pos"])
         )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.size("reasons") > 0)
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 QUALITY_RULES = (
@@ -76,8 +78,9 @@ def quality_report(spark: SparkSession, data_dir: str, quarantine_dir: str | Non
     Every bad delivery is first written with its reasons to a quarantine table
     under ``quarantine_dir`` (a fresh folder under the shared folder by default).
     """
-    flags = quality_flags(spark, data_dir)
-    flags.write.mode("errorifexists").parquet(quarantine_dir or run_dir(spark, "quality"))
+    quarantine_dir = quarantine_dir or run_dir(spark, "quality")
+    quality_flags(spark, data_dir).write.mode("errorifexists").parquet(quarantine_dir)
+    flags = spark.read.parquet(quarantine_dir)
     counts = flags.select("record_table", F.explode("reasons").alias("reason")).groupBy("record_table", "reason").agg(
         F.count("*").alias("bad_rows")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orgweave.functions.dates import is_bad_date, parse_job_date
 from orgweave.session import run_dir
 from orgweave.sources.entities import ACQUISITIONS, BY_FOLDER, COMPANIES, ENTITIES, PERSONS
-from orgweave.sources.landing import landing_report, ok_elements, typed_records
+from orgweave.sources.landing import classified_files, file_elements, landing_report, ok_elements, typed_records
 from orgweave.sources.tables import read_table
 
 # Records per published message.
@@ -19,22 +19,37 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 
 
-def write_landing_tables(spark: SparkSession, files: DataFrame, out_dir: str) -> None:
-    """Write the typed records of every ok file to ``out_dir/<folder>`` (Parquet), with path, pos and load time."""
-    elements = ok_elements(files)
-    for spec in ENTITIES:
-        typed_records(elements, spec).write.mode("errorifexists").parquet(f"{out_dir}/{spec.folder}")
+def ingest_landing_files(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Check every file, write the typed records of ok files to ``out_dir/<folder>``
+    and the outcome of every file to ``out_dir/report``; return the report as written.
+
+    Files are parsed once: the parsed elements and the report are held in
+    memory for the four writes and released afterwards.  Records carry path,
+    position and the file's load time, so later loads can apply files in order.
+    """
+    classified = classified_files(files).persist()
+    elements = file_elements(classified).persist()
+    try:
+        report = landing_report(files, classified, elements)
+        report.write.mode("errorifexists").parquet(f"{out_dir}/report")
+        written = spark.read.parquet(f"{out_dir}/report")
+        good = elements.join(written.where(F.col("status") == "ok").select("path"), "path", "left_semi")
+        for spec in ENTITIES:
+            typed_records(good, spec).write.mode("errorifexists").parquet(f"{out_dir}/{spec.folder}")
+    finally:
+        elements.unpersist()
+        classified.unpersist()
+    return written
 
 
 def landing_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every raw landing file, load the records of good ones, and report each file's outcome.
 
-    The typed tables of ok files are written under ``out_dir`` (a fresh folder
-    under the shared checkpoint folder by default) before the report is returned.
+    The typed tables of ok files and the report are written under ``out_dir``
+    (a fresh folder under the shared checkpoint folder by default).
     """
-    files = _files(spark, data_dir)
-    write_landing_tables(spark, files, out_dir or run_dir(spark, "landing"))
-    return landing_report(files).select("path", "kind", "status", "records")
+    report = ingest_landing_files(spark, _files(spark, data_dir), out_dir or run_dir(spark, "landing"))
+    return report.select("path", "kind", "status", "records")
 
 
 # DuckDB's JSON reader accepts trailing commas, which strict JSON rejects, so the

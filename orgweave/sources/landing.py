@@ -49,10 +49,14 @@ def file_elements(classified: DataFrame) -> DataFrame:
     ).withColumn("v", J.parsed(F.col("element")))
 
 
-def landing_report(files: DataFrame) -> DataFrame:
-    """path, kind, modified, status, records for every landing file."""
-    classified = classified_files(files)
-    elements = file_elements(classified)
+def landing_report(files: DataFrame, classified: DataFrame | None = None, elements: DataFrame | None = None) -> DataFrame:
+    """path, kind, modified, status, records for every landing file.
+
+    ``classified`` and ``elements`` may be passed in when the caller already
+    holds them, so the files are parsed once.
+    """
+    classified = classified_files(files) if classified is None else classified
+    elements = file_elements(classified) if elements is None else elements
     flags = elements.groupBy("path").agg(
         F.bool_or(~J.is_json_object(F.col("element"))).alias("_not_object"),
         F.bool_or(~F.coalesce(_by_kind(F.col("kind"), lambda s: J.record_types_ok(F.col("v"), s)), F.lit(True))).alias("_bad_type"),
