@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.labels import company_label, normalised_name, person_label
 from orgweave.functions.order import latest_by
-from orgweave.operators.edges import acquired_edges as derive_acquired_edges
 from orgweave.operators.edges import known_person_status
 from orgweave.operators.records import (
     DEFAULT_AS_OF,
     STATUS_FIELDS,
     acquisition_pairs,
     company_latest,
+    ended,
     known_companies,
     person_company_status,
     restrict_to_known,
@@ -530,44 +530,59 @@ GROUP BY person_id, company_id
 """
 
 
-def _metric(name: str, df: DataFrame) -> DataFrame:
-    return df.select(F.lit(name).alias("metric"), F.col("value").cast("bigint").alias("value"))
+def _as_metrics(row: DataFrame, names: list[str]) -> DataFrame:
+    """Turn a one-row aggregate with columns ``names`` into (metric, value) rows."""
+    pairs = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
+    return row.selectExpr(f"stack({len(names)}, {pairs}) AS (metric, value)")
 
 
 def graph_counts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Record and graph element counts per dataset, zeros included, to check a load at a glance."""
+    """Record and graph element counts per dataset, zeros included, to check a load at a glance.
+
+    One aggregation per source: each record table once, the acquisition pairs
+    once and the stints once (with per person-and-employer flags), each a
+    single row turned into metric rows.
+    """
     t = load_tables(spark, data_dir)
     known = known_companies(t.companies)
     delivery = F.struct("source_file", "pos")
-    c = t.companies.agg(
-        F.count_distinct(delivery).alias("d"), F.count_distinct("company_id").alias("n")
+    companies = t.companies.agg(
+        F.count_distinct(delivery).alias("company_deliveries"), F.count_distinct("company_id").alias("organizations")
+    )
+    acquisitions = t.acquisitions.agg(
+        F.count_distinct(delivery).alias("acquisition_deliveries"),
+        F.count_distinct("acquired_company_id").alias("subsidiaries"),
     )
-    a = t.acquisitions.agg(
-        F.count_distinct(delivery).alias("d"), F.count_distinct("acquired_company_id").alias("n")
+    employments = t.employments.agg(
+        F.count_distinct(delivery).alias("employment_deliveries"), F.count_distinct("person_id").alias("persons")
+    )
+    pk = known.select(F.col("company_id").alias("parent_company_id"), F.lit(True).alias("_known"))
+    pairs = acquisition_pairs(t.acquisitions).join(pk, "parent_company_id", "left").agg(
+        F.count("*").alias("acquisition_pairs"), F.count("_known").alias("acquired_edges")
+    )
+    is_ended = ended(as_of)
+    per_pair = (
+        stints(t.employments, STATUS_FIELDS)
+        .groupBy("person_id", "company_id")
+        .agg(F.count("*").alias("_n"), F.bool_or(~is_ended).alias("_open"), F.bool_or(is_ended).alias("_ended"))
+        .join(known.withColumn("_known", F.lit(True)), "company_id", "left")
     )
-    e = t.employments.agg(F.count_distinct(delivery).alias("d"), F.count_distinct("person_id").alias("n"))
-    st = stints(t.employments, STATUS_FIELDS)
-    status = known_person_status(st, known, as_of)
-    edges_per_kind = status.agg(
-        F.count_if(F.col("has_open")).alias("w"), F.count_if(F.col("has_ended")).alias("x")
+    jobs = per_pair.agg(
+        F.sum("_n").alias("stints"),
+        F.count_if(F.col("_known").isNotNull() & F.col("_open")).alias("works_at_edges"),
+        F.count_if(F.col("_known").isNotNull() & F.col("_ended")).alias("ex_employee_edges"),
     )
     parts = [
-        _metric("company_deliveries", c.select(F.col("d").alias("value"))),
-        _metric("acquisition_deliveries", a.select(F.col("d").alias("value"))),
-        _metric("employment_deliveries", e.select(F.col("d").alias("value"))),
-        _metric("organizations", c.select(F.col("n").alias("value"))),
-        _metric("subsidiaries", a.select(F.col("n").alias("value"))),
-        _metric("persons", e.select(F.col("n").alias("value"))),
-        _metric("stints", st.agg(F.count("*").alias("value"))),
-        _metric("acquisition_pairs", acquisition_pairs(t.acquisitions).agg(F.count("*").alias("value"))),
-        _metric("acquired_edges", derive_acquired_edges(t.acquisitions, known).agg(F.count("*").alias("value"))),
-        _metric("works_at_edges", edges_per_kind.select(F.col("w").alias("value"))),
-        _metric("ex_employee_edges", edges_per_kind.select(F.col("x").alias("value"))),
+        _as_metrics(companies, ["company_deliveries", "organizations"]),
+        _as_metrics(acquisitions, ["acquisition_deliveries", "subsidiaries"]),
+        _as_metrics(employments, ["employment_deliveries", "persons"]),
+        _as_metrics(pairs, ["acquisition_pairs", "acquired_edges"]),
+        _as_metrics(jobs, ["stints", "works_at_edges", "ex_employee_edges"]),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select("metric", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
 
 
 GRAPH_COUNTS_SQL = f"""

@@ -154,28 +154,28 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
         columns = ["topic", "partition", "offset", "pos", "applicable"]
         parsed = company.select(columns).unionByName(acq.select(columns)).unionByName(person.select(columns))
         changes = {
-            "company_changes": company.where("applicable"),
-            "acquisition_changes": acq.where("applicable"),
-            "person_changes": person.where("applicable"),
+            "_company_changes": company.where("applicable"),
+            "_acquisition_changes": acq.where("applicable"),
+            "_person_changes": person.where("applicable"),
             "offsets": advance_offsets(offsets, fresh),
             "set_aside": set_aside(decoded, parsed).withColumn("batch_id", F.lit(batch_id)),
         }
 
         def upserts(w: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            people = w["person_changes"].drop("start_date", "end_date").withColumnRenamed("start_text", "start_date").withColumnRenamed("end_text", "end_date")
+            people = w["_person_changes"].drop("start_date", "end_date").withColumnRenamed("start_text", "start_date").withColumnRenamed("end_text", "end_date")
             return {
                 "organizations": upsert(
-                    state["organizations"], last_change(w["company_changes"], ["company_id"], ["company_name", "headcount"]),
+                    state["organizations"], last_change(w["_company_changes"], ["company_id"], ["company_name", "headcount"]),
                     ["company_id"], ["company_name", "headcount"], stamp,
                 ),
                 "acquisitions": upsert(
                     state["acquisitions"],
-                    last_change(w["acquisition_changes"], list(ACQUISITIONS.keys), ["merged_into_parent_company"]),
+                    last_change(w["_acquisition_changes"], list(ACQUISITIONS.keys), ["merged_into_parent_company"]),
                     list(ACQUISITIONS.keys), ["merged_into_parent_company"], stamp,
                 ),
                 "subsidiaries": upsert(
                     state["subsidiaries"],
-                    last_change(w["acquisition_changes"], ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"]),
+                    last_change(w["_acquisition_changes"], ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"]),
                     ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"], stamp,
                 ),
                 "persons": upsert(
@@ -185,7 +185,7 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
                 ),
                 "stints": upsert(
                     state["stints"],
-                    last_change(w["person_changes"], STINT_KEYS, ["employment_title", "end_date"]),
+                    last_change(w["_person_changes"], STINT_KEYS, ["employment_title", "end_date"]),
                     STINT_KEYS, ["employment_title", "end_date"], stamp,
                 ),
             }
@@ -194,13 +194,13 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
             known = w["organizations"].select("company_id")
             arrived = known.join(state["organizations"].select("company_id"), "company_id", "left_anti")
             # ACQUIRED edges are never withdrawn: add the batch's pairs and those whose parent just arrived.
-            touched_pairs = w["acquisition_changes"].select(*ACQUISITIONS.keys).unionByName(
+            touched_pairs = w["_acquisition_changes"].select(*ACQUISITIONS.keys).unionByName(
                 w["acquisitions"].join(arrived.withColumnRenamed("company_id", "parent_company_id"), "parent_company_id", "left_semi")
                 .select(*ACQUISITIONS.keys)
             ).distinct()
             new_acquired = acquired_for(touched_pairs, known)
             # Person edges are recomputed for every pair the batch touched or whose company just arrived.
-            touched_people = w["person_changes"].select("person_id", "company_id").unionByName(
+            touched_people = w["_person_changes"].select("person_id", "company_id").unionByName(
                 w["stints"].join(arrived, "company_id", "left_semi").select("person_id", "company_id")
             ).distinct()
             recomputed = person_edges_for(

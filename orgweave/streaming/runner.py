@@ -5,6 +5,8 @@ state; the handler returns the next state's tables, which are written as the
 version numbered ``batch_id + 1`` with the completion marker written last.  A
 handler may return stages: later stages are functions of the tables already
 written for the version, read back, so shared results are computed once.
+Tables whose name starts with an underscore are intermediates: they are held
+in memory for later stages and never written.
 
 * A batch whose version is already complete is skipped, so a replay after a
   restart changes nothing.
@@ -79,15 +81,22 @@ def run_stream(
         state = {name: store.read(name, previous) for name in table_names(store, previous)}
         stamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
         batch = batch.persist()
+        held: list[DataFrame] = []
         try:
             stages = handler(batch, state, stamp, batch_id)
             written: dict[str, DataFrame] = {}
             for stage in stages if isinstance(stages, list) else [stages]:
                 tables = stage(written) if callable(stage) else stage
                 for name, df in tables.items():
-                    written[name] = store.write_table(version, name, df)
+                    if name.startswith("_"):
+                        held.append(df.persist())
+                        written[name] = df
+                    else:
+                        written[name] = store.write_table(version, name, df)
             store.publish(version)
         finally:
+            for df in held:
+                df.unpersist()
             batch.unpersist()
         done.append(version)
 
