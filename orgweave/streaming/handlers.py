@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgweave.functions.clock import epoch_millis
 from orgweave.functions.dates import parse_job_date
 from orgweave.functions.order import latest_by
 from orgweave.operators.edges import ACQUIRED, EX_EMPLOYEE_OF, WORKS_AT
@@ -158,7 +159,9 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
             "_acquisition_changes": acq.where("applicable"),
             "_person_changes": person.where("applicable"),
             "offsets": advance_offsets(offsets, fresh),
-            "set_aside": set_aside(decoded, parsed).withColumn("batch_id", F.lit(batch_id)),
+            "set_aside": set_aside(decoded, parsed)
+            .withColumn("batch_id", F.lit(batch_id))
+            .withColumn("batch_millis", epoch_millis(stamp)),
         }
 
         def upserts(w: dict[str, DataFrame]) -> dict[str, DataFrame]:
