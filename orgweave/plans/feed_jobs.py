@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgweave.functions.order import latest_by
+from orgweave.session import run_dir
 from orgweave.sources.entities import ACQUISITIONS, BY_TOPIC, COMPANIES
 from orgweave.sources.feed import decode_messages, deliveries, feed_order, message_records, typed_changes
 from orgweave.sources.tables import read_table
@@ -94,10 +95,16 @@ FROM t
 """
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries that must be set aside, with the first reason that applies."""
-    decoded = _decoded(spark, data_dir)
-    return decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason")
+def quarantine_messages(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Deliveries that must be set aside, with the first reason that applies.
+
+    They are written, bytes included, to a quarantine table under
+    ``quarantine_dir`` (a fresh folder under the shared folder by default) and
+    returned as written.
+    """
+    quarantine_dir = quarantine_dir or run_dir(spark, "quarantine")
+    write_quarantine(_decoded(spark, data_dir), quarantine_dir)
+    return spark.read.parquet(quarantine_dir).select("topic", "partition", "offset", "timestamp", "reason")
 
 
 def write_quarantine(decoded: DataFrame, out_dir: str) -> None:

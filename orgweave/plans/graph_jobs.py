@@ -115,16 +115,17 @@ UNION ALL SELECT 'employment_records', 'end_before_start', count(*) FILTER (WHER
 MESSAGE_SIZE = 100
 
 
-def publish_company_changes(spark: SparkSession, data_dir: str, message_size: int = MESSAGE_SIZE) -> DataFrame:
-    """Landing company records packed, in arrival order, into change messages of at most
-    ``message_size`` records: message k holds records k*size .. k*size+size-1.
+def company_change_messages(records: DataFrame, message_size: int = MESSAGE_SIZE) -> DataFrame:
+    """seq, records, value: company records packed, in arrival order, into messages
+    of at most ``message_size`` records; message k holds records k*size to
+    k*size+size-1.
 
     Records are numbered with a distributed contiguous row number, then grouped
     by message; each group holds at most ``message_size`` rows.  Nulls are
     written as null so decoding gives back every record exactly.
     """
-    records = read_table(spark, data_dir, "company_records").dropDuplicates(["source_file", "pos"])
-    numbered = with_row_number(records, ["loaded_at", "source_file", "pos"], "n")
+    deliveries = records.dropDuplicates(["source_file", "pos"])
+    numbered = with_row_number(deliveries, ["loaded_at", "source_file", "pos"], "n")
     text = F.to_json(F.struct("company_id", "company_name", "headcount"), {"ignoreNullFields": "false"})
     grouped = numbered.groupBy(F.floor(F.col("n") / message_size).alias("seq")).agg(
         F.array_sort(F.collect_list(F.struct("n", text.alias("t")))).alias("_parts")
@@ -137,6 +138,19 @@ def publish_company_changes(spark: SparkSession, data_dir: str, message_size: in
     )
 
 
+def publish_company_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, message_size: int = MESSAGE_SIZE
+) -> DataFrame:
+    """Pack the landing company records into change messages for the companies
+    topic and write them in the broker's shape to files under ``out_dir`` (a
+    fresh folder under the shared folder by default); return seq, records and
+    value as written."""
+    out_dir = out_dir or run_dir(spark, "publish-companies")
+    messages = company_change_messages(read_table(spark, data_dir, "company_records"), message_size)
+    write_company_messages(messages, out_dir)
+    return spark.read.parquet(out_dir).select(F.col("offset").alias("seq"), "records", "value")
+
+
 def write_company_messages(messages: DataFrame, out_dir: str) -> None:
     """Write messages for the companies topic in the broker's shape, offsets following ``seq``."""
     messages.select(
@@ -145,6 +159,7 @@ def write_company_messages(messages: DataFrame, out_dir: str) -> None:
         F.col("seq").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "value",
+        "records",
     ).write.mode("errorifexists").parquet(out_dir)
 
 

@@ -181,12 +181,12 @@ FROM src
 """
 
 
-def publish_landing_files(spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Good landing files as change messages: each file's array cut in order into
+def landing_file_messages(files: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """path, chunk, topic, value, modified: each good file's array cut in order into
     chunks of ``chunk_size`` elements, each chunk a UTF-8 JSON array for the
     file's topic.  A chunk holds a bounded number of elements, so building a
     message never gathers more than ``chunk_size`` rows."""
-    elements = ok_elements(_files(spark, data_dir))
+    elements = ok_elements(files)
     topic = None
     for spec in ENTITIES:
         topic = (F.when if topic is None else topic.when)(F.col("kind") == spec.folder, F.lit(spec.topic))
@@ -197,6 +197,27 @@ def publish_landing_files(spark: SparkSession, data_dir: str, chunk_size: int =
     return chunks.select("path", "chunk", topic.alias("topic"), F.encode(text, "UTF-8").alias("value"), "modified")
 
 
+def publish_landing_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """Turn good landing files into change messages and write them, in the
+    broker's shape, to files under ``out_dir`` (a fresh folder under the shared
+    folder by default); return path, chunk, topic and value as written.
+
+    Messages are written sorted by (modified, path, chunk), the order in which
+    the files landed, and carry that order in ``timestamp`` and ``chunk``.
+    """
+    out_dir = out_dir or run_dir(spark, "publish-files")
+    messages = landing_file_messages(_files(spark, data_dir), chunk_size)
+    write_messages(
+        messages.select("path", "chunk", "topic", "value", F.col("modified").alias("timestamp")).orderBy(
+            "timestamp", "path", "chunk"
+        ),
+        out_dir,
+    )
+    return spark.read.parquet(out_dir).select("path", "chunk", "topic", "value")
+
+
 def write_messages(messages: DataFrame, out_dir: str) -> None:
     """Write messages in the broker's shape (topic, timestamp, value) plus their ordering columns to Parquet."""
     messages.write.mode("errorifexists").parquet(out_dir)

@@ -27,7 +27,9 @@ from orgweave.operators.records import (
     stints,
     valid_employments,
 )
-from orgweave.operators.upsert import accepted_records, any_null, apply_file_batches, file_order
+from orgweave.operators.upsert import accepted_records, any_null, apply_file_batches, file_order, rejected_files
+from orgweave.plans.store import GraphStore
+from orgweave.session import run_dir
 from orgweave.plans.sql_parts import KNOWN_CTE, PAIRS_CTE, STINTS_CTE, parse_date_sql, status_cte
 from orgweave.sources.tables import load_tables
 
@@ -56,11 +58,23 @@ FROM ranked WHERE rn_last = 1
 """
 
 
-def upsert_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_nodes(companies: DataFrame) -> DataFrame:
     """Company nodes after applying every accepted company file: the last record
     per company_id replaces all properties; created and updated are load stamps."""
+    return apply_file_batches(companies, COMPANY_KEYS, ["company_name", "headcount"])
+
+
+def upsert_organizations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Validate every company file, apply the accepted ones in order, and write the
+    organizations table with the rejected files as a new version of the store
+    at ``store_dir`` (a fresh folder under the shared folder by default).
+    Returns the organizations as written."""
     t = load_tables(spark, data_dir)
-    return apply_file_batches(t.companies, COMPANY_KEYS, ["company_name", "headcount"])
+    store = GraphStore(spark, store_dir or run_dir(spark, "organizations"))
+    version = store.write(
+        {"organizations": organization_nodes(t.companies), "rejected_files": rejected_files(t.companies, COMPANY_KEYS)}
+    )
+    return store.read("organizations", version)
 
 
 UPSERT_ORGANIZATIONS_SQL = _file_batches_sql(
@@ -249,7 +263,7 @@ def recently_changed(
     """
     if now is None:
         now = latest_load_time(spark, data_dir)
-    orgs = upsert_organizations(spark, data_dir).select(F.lit("Organization").alias("label"), F.col("company_id").alias("id"), "created", "updated")
+    orgs = organization_nodes(load_tables(spark, data_dir).companies).select(F.lit("Organization").alias("label"), F.col("company_id").alias("id"), "created", "updated")
     subs = upsert_subsidiaries(spark, data_dir).select(F.lit("Subsidiary").alias("label"), F.col("acquired_company_id").alias("id"), "created", "updated")
     people = upsert_persons(spark, data_dir).select(F.lit("Person").alias("label"), F.col("person_id").alias("id"), "created", "updated")
     return changed_within(orgs.unionByName(subs).unionByName(people), now, n)
