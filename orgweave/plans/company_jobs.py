@@ -56,7 +56,7 @@ def duplicate_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB lower-cases U+0130 to a plain "i"; full Unicode case mapping, as Spark
-# does, gives "i" followed by U+0307, so the reference statements map it first.
+# does, gives "i" followed by U+0307, so the expected-result statements map it first.
 DUPLICATE_COMPANY_NAMES_SQL = f"""
 WITH {NAMES_CTE}
 SELECT lower(replace(regexp_replace(regexp_replace(company_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'), '\u0130', 'i\u0307')) AS norm_name,

@@ -28,7 +28,7 @@ def explode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB's JSON reader accepts trailing commas and rejects raw tabs inside
-# strings; the reference statements rule out the first and escape the second.
+# strings; the expected-result statements rule out the first and escape the second.
 FEED_SQL = """
 WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM feed_messages),
 m AS (

@@ -53,7 +53,7 @@ def landing_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # DuckDB's JSON reader accepts trailing commas, which strict JSON rejects, so the
-# reference statement rules them out explicitly.
+# expected-result statement rules them out explicitly.
 _FILE_CHECK_SQL = """
 WITH f AS (
   SELECT path, content, modified, regexp_extract(path, 'landing/raw/([^/]+)/', 1) AS kind,

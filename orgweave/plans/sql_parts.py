@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL used to test the jobs.
+"""Shared pieces of the DuckDB expected-result SQL used to test the jobs.
 
 The statements run over views named after the landing tables.  Each job module
 keeps the full statement of what it computes beside its code; these fragments

@@ -188,7 +188,7 @@ def feed_hourly_volume(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 
-# ---------------------------------------------------------------- reference statements
+# ---------------------------------------------------------------- expected-result statements
 # Each stream must end where the equivalent batch computation over the landing
 # rows followed by the feed ends.
 

@@ -1,4 +1,4 @@
-"""Edge jobs against their reference SQL, on generated and odd tables."""
+"""Edge jobs against their expected-result SQL, on generated and odd tables."""
 
 import pytest
 
@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)

@@ -1,4 +1,4 @@
-"""Batch loads against their reference SQL, and the set-based load against file-by-file upserts."""
+"""Batch loads against their expected-result SQL, and the set-based load against file-by-file upserts."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
 

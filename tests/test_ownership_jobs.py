@@ -1,4 +1,4 @@
-"""Ownership traversals against recursive reference SQL, plus small hand-made graphs."""
+"""Ownership traversals against recursive expected-result SQL, plus small hand-made graphs."""
 
 import pytest
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
 
