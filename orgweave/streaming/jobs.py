@@ -24,6 +24,7 @@ from orgweave.sources.tables import load_tables
 from orgweave.streaming.handlers import (
     OFFSETS_SCHEMA,
     company_batch,
+    derive_edges,
     graph_batch_handler,
     orphan_batch,
     seed_graph,
@@ -121,10 +122,14 @@ def graph_change_stream(
     set bad messages and records aside.
     """
     store = _store(spark, store_dir, "graph-stream")
-    t = load_tables(spark, data_dir)
-    seed = seed_graph(t.companies, t.acquisitions, t.employments, as_of)
-    seed["offsets"] = _no_offsets(spark)
-    _seed(store, seed)
+    if store.latest() is None:
+        t = load_tables(spark, data_dir)
+        seed = seed_graph(t.companies, t.acquisitions, t.employments, as_of)
+        seed["offsets"] = _no_offsets(spark)
+        seed.pop("edges")
+        written = {name: store.write_table(0, name, df) for name, df in seed.items()}
+        store.write_table(0, "edges", derive_edges(written["organizations"], written["acquisitions"], written["stints"], as_of))
+        store.publish(0)
     stream = read_feed_stream(spark, feed_dir or data_dir, file_glob, max_files_per_trigger)
     run_stream(spark, stream, store, graph_batch_handler(as_of))
     return store.read("edges").select("type", "src", "dst")
