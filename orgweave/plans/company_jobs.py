@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.labels import company_label, normalised_name, person_label
 from orgweave.functions.order import latest_by
-from orgweave.operators.edges import known_person_status
 from orgweave.operators.records import (
     DEFAULT_AS_OF,
     STATUS_FIELDS,
@@ -19,7 +18,6 @@ from orgweave.operators.records import (
     ended,
     known_companies,
     person_company_status,
-    restrict_to_known,
     stints,
     valid_employments,
 )

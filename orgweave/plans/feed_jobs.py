@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orgweave.functions.order import latest_by
 from orgweave.session import run_dir
 from orgweave.sources.entities import ACQUISITIONS, BY_TOPIC, COMPANIES
-from orgweave.sources.feed import decode_messages, deliveries, feed_order, message_records, typed_changes
+from orgweave.sources.feed import decode_messages, deliveries, message_records, typed_changes
 from orgweave.sources.tables import read_table
 
 

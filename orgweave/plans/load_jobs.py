@@ -18,7 +18,6 @@ from orgweave.functions.order import latest_by
 from orgweave.operators.records import (
     DEFAULT_AS_OF,
     STATUS_FIELDS,
-    acquisition_pairs,
     as_date_literal,
     ended,
     known_companies,
