@@ -40,17 +40,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     ``SparkContext.setCheckpointDir`` and the ``spark.checkpoint.dir`` setting
-    are both honoured.  Raises if neither is set: writing state to a local
-    temporary folder would not survive the loss of an executor.
+    are both honoured.  When neither is set, a ``_checkpoints`` folder under the
+    session's warehouse directory (``spark.sql.warehouse.dir``, which clusters
+    keep on shared storage) is used and registered as the checkpoint folder.
+    Never a machine-local temporary folder: state there would not survive the
+    loss of an executor.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            path = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
