@@ -54,6 +54,13 @@ def table_names(store: GraphStore, version: int) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()]
 
 
+class PlannedStop(RuntimeError):
+    """Raised inside a micro-batch to end a run after a chosen number of batches."""
+
+
+PLANNED_STOP = "planned stop after the requested micro-batches"
+
+
 def run_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -66,8 +73,10 @@ def run_stream(
     """Apply ``handler`` to every micro-batch of ``stream`` and publish each result in ``store``.
 
     With ``trigger_once`` (the default) the query processes what is available
-    and stops by itself; ``stop_after_batches`` stops it early, as an operator
-    would, leaving the checkpoint to resume from.
+    and stops by itself.  ``stop_after_batches`` ends the run once that many
+    batches are published: the next batch stops the query before doing any
+    work, so it is left uncommitted and a restart with the same store replays
+    it from the checkpoint.
     """
     if store.latest() is None:
         raise ValueError("the store needs a seed version before streaming into it")
@@ -77,6 +86,8 @@ def run_stream(
         version = batch_id + 1
         if store.has(version) or batch.isEmpty():
             return
+        if stop_after_batches is not None and len(done) >= stop_after_batches:
+            raise PlannedStop(PLANNED_STOP)
         previous = store.latest()
         state = {name: store.read(name, previous) for name in table_names(store, previous)}
         stamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
@@ -105,14 +116,14 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     try:
-        if stop_after_batches is None:
-            query.awaitTermination(timeout_seconds)
-        else:
-            while query.isActive and len(done) < stop_after_batches:
-                query.awaitTermination(0.5)
+        query.awaitTermination(timeout_seconds)
+    except Exception as error:
+        if PLANNED_STOP not in str(error):
+            raise
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    failure = query.exception()
+    if failure is not None and PLANNED_STOP not in str(failure):
+        raise failure
     return store
