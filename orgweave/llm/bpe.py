@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from orgweave.llm.text import documents, filled, ragged, text_pieces
 
@@ -194,7 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = F
     becomes that token.
     """
     row = docs.select(F.struct("*").alias("row"), filled().alias("text"))
-    schema = row.select("row").schema.add("ids", "array<int>")
+    schema = row.select("row").schema.add("ids", ArrayType(IntegerType()))
     if with_decoded:
         schema = schema.add("decoded", "string")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

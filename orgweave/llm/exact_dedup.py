@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.llm.text import WHITE_SPACE, documents, filled
@@ -155,12 +155,15 @@ def fold_index(new: DataFrame, index: DataFrame | None = None, deleted: DataFram
     )
 
 
+def text_sha256(text: Column) -> Column:
+    """SHA-256 of the text without white space, in hexadecimal digits; null counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "").cast("binary"), 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """doc_id, digest (SHA-256 of the text without white space) and n_chars (of the whole text)."""
-    text = filled()
-    bare = F.regexp_replace(text, WHITE_SPACE, "")
     return docs.select(
-        "doc_id", F.unhex(F.sha2(bare.cast("binary"), 256)).alias("digest"), F.length(text).cast("long").alias("n_chars")
+        "doc_id", F.unhex(text_sha256(F.col("text"))).alias("digest"), F.length(filled()).cast("long").alias("n_chars")
     )
 
 
