@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 
 from orgweave.sources.entities import JSON_TYPES, SPARK_TYPES, EntitySpec
 
-LENIENT = {"allowUnquotedControlChars": "true"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+LENIENT = {**STRICT, "allowUnquotedControlChars": "true"}
 
 
 def single_json_value(text: Column, allow_control_chars: bool) -> Column:
-    options = LENIENT if allow_control_chars else {}
+    options = LENIENT if allow_control_chars else STRICT
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
-    return F.when(F.trim(text) != "", F.get(wrapped, 0))
+    # A closing bracket too many ends the list early, but breaks an object.
+    field = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "map<string,string>", options)
+    single = (F.size(wrapped) == 1) & field.isNotNull()
+    is_string = F.regexp_like(text, F.lit(r'^\s*"'))
+    return F.when((F.trim(text) != "") & single, F.when(is_string, F.trim(text)).otherwise(F.get(wrapped, 0)))
 
 
 def array_elements(value_text: Column) -> Column:
-    """Elements of a normalised JSON array text (null when it is not an array)."""
-    return F.when(value_text.startswith("["), F.from_json(value_text, "array<string>"))
+    """Elements of a normalised JSON array text (null when it is not an array, or holds JSON strings)."""
+    kind = F.schema_of_variant(F.try_parse_json(value_text))
+    holds_text = F.coalesce(kind.startswith("ARRAY<STRING") | kind.startswith("ARRAY<VARIANT"), F.lit(False))
+    return F.when(value_text.startswith("[") & ~holds_text, F.from_json(value_text, "array<string>"))
 
 
 def is_json_object(element: Column) -> Column:

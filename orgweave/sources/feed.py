@@ -29,7 +29,7 @@ def deliveries(messages: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Adds elements (array of JSON text), valid (one JSON array of objects) and reason (null unless set aside)."""
     text = F.col("value").cast("string")
-    value = J.single_json_value(text, allow_control_chars=True)
+    value = F.when(F.is_valid_utf8(text), J.single_json_value(text, allow_control_chars=True))
     elements = J.array_elements(value)
     array_of_objects = elements.isNotNull() & J.all_objects(elements)
     reason = (

@@ -39,13 +39,18 @@ def read_feed_stream(
 ) -> DataFrame:
     """The feed as a stream of messages from the Parquet files of ``folder`` matching ``file_glob``.
 
+    Where that names a folder, as tables of several part files have, all its files are read.
     A Kafka source of the same shape can be used instead:
     ``spark.readStream.format("kafka").option("subscribe", ...)``.
     """
-    reader = spark.readStream.schema(SCHEMAS["feed_messages"]).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(SCHEMAS["feed_messages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    table = spark._jvm.org.apache.hadoop.fs.Path(folder, file_glob) if "*" not in file_glob else None
+    files = table and table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files and files.exists(table) and files.getFileStatus(table).isDirectory():
+        return reader.parquet(table.toString())
+    return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def table_names(store: GraphStore, version: int) -> list[str]:
@@ -90,7 +95,7 @@ def run_stream(
             raise PlannedStop(PLANNED_STOP)
         previous = store.latest()
         state = {name: store.read(name, previous) for name in table_names(store, previous)}
-        stamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+        stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         batch = batch.persist()
         held: list[DataFrame] = []
         try:
