@@ -77,12 +77,15 @@ def upsert(
     keys: Sequence[str],
     columns: Sequence[str],
     stamp: Column,
+    position: str | None = None,
 ) -> DataFrame:
     """Apply one batch (one row per key) to ``state`` (keys, columns, created, updated).
 
     Keys match null-safely, so two null start dates are one stint.  Batch
-    columns replace stored ones whole, nulls included.
+    columns replace stored ones whole, nulls included.  With ``position``, a
+    column of both, a stored row only gives way to one of a greater position.
     """
+    columns = [*columns, position] if position else columns
     old = state.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         *[F.col(c).alias(f"_o_{c}") for c in columns],
@@ -102,18 +105,11 @@ def upsert(
     joined = old.join(new, cond, "full_outer")
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     in_state = F.coalesce(F.col("_in_state"), F.lit(False))
+    if position:
+        in_batch &= F.coalesce(F.col(f"_n_{position}") > F.col(f"_o_{position}"), F.lit(True))
     return joined.select(
         *[F.when(in_batch, F.col(f"_n_{k}")).otherwise(F.col(f"_o_{k}")).alias(k) for k in keys],
         *[F.when(in_batch, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c) for c in columns],
         F.when(in_state, F.col("created")).otherwise(stamp).alias("created"),
         F.when(in_state & in_batch, stamp).otherwise(F.col("updated")).alias("updated"),
     )
-
-
-def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys of ``after`` that are new or carry a different ``updated`` than in ``before``."""
-    old = before.select(*keys, F.col("updated").alias("_old_updated"), F.lit(True).alias("_was"))
-    joined = after.join(old, list(keys), "left")
-    return joined.where(
-        F.col("_was").isNull() | ~F.col("updated").eqNullSafe(F.col("_old_updated"))
-    ).select(*keys, F.when(F.col("_was").isNull(), "insert").otherwise("update").alias("action"))

@@ -272,7 +272,7 @@ def undirected_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
-    ends = edges.select(F.col("a").alias("label")).unionByName(edges.select(F.col("b").alias("label")))
+    ends = edges.select(F.col("a").alias("label")).unionByName(edges.select(F.col("b").alias("label"))).distinct()
     lone = (
         companies.where(F.col("label").isNotNull())
         .select("label")
@@ -382,29 +382,17 @@ FROM stints GROUP BY company_id
 """
 
 
-# Companies whose sketch estimate is below this are recounted exactly.
-EXACT_COUNT_BELOW = 1000
+def approx_staff_counts(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Approximate distinct people per employer with a theta sketch.
 
-
-def approx_staff_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct people per employer with a HyperLogLog++ sketch.
-
-    The sketch aggregates map-side, so a hub employer costs one small register
-    array per partition rather than a distinct set.  Employers whose estimate is
-    small are recounted exactly, so small counts are never off by one.
+    A sketch keeps up to 2^log_size hashes: employers with fewer people than that
+    are counted exactly, larger ones with a relative error of about
+    2^(-log_size / 2).  It aggregates before the shuffle, so that a hub employer
+    costs one sketch per partition.
     """
-    t = load_tables(spark, data_dir)
-    rows = valid_employments(t.employments).select("company_id", "person_id")
-    sketch = rows.groupBy("company_id").agg(F.approx_count_distinct("person_id", rsd).alias("est"))
-    small = sketch.where(F.col("est") < EXACT_COUNT_BELOW).select("company_id")
-    exact = (
-        rows.join(small, "company_id", "left_semi")
-        .groupBy("company_id")
-        .agg(F.count_distinct("person_id").alias("exact"))
-    )
-    return sketch.join(exact, "company_id", "left").select(
-        "company_id", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_people")
-    )
+    rows = valid_employments(load_tables(spark, data_dir).employments)
+    people = F.theta_sketch_estimate(F.theta_sketch_agg("person_id", log_size))
+    return rows.groupBy("company_id").agg(people.cast("double").alias("approx_people"))
 
 
 EXACT_STAFF_COUNTS_SQL = """
@@ -443,10 +431,10 @@ def companies_without_links(spark: SparkSession, data_dir: str) -> DataFrame:
     names = company_latest(t.companies).select("company_id", "company_name")
     parents = t.acquisitions.where(F.col("parent_company_id").isNotNull()).select(
         F.col("parent_company_id").alias("company_id")
-    )
+    ).distinct()
     employers = t.employments.where(F.col("person_id").isNotNull() & F.col("company_id").isNotNull()).select(
         "company_id"
-    )
+    ).distinct()
     acquired = t.acquisitions.where(
         F.col("parent_company_id").isNotNull() & F.col("acquired_company_id").isNotNull()
     ).select(F.col("acquired_company_id").alias("company_id"), F.lit(True).alias("was_acquired")).distinct()
@@ -514,9 +502,10 @@ def orphan_employments(spark: SparkSession, data_dir: str) -> DataFrame:
     known = known_companies(t.companies)
     return (
         stints(t.employments, ())
-        .join(known, "company_id", "left_anti")
         .groupBy("person_id", "company_id")
         .agg(F.count("*").alias("stints"))
+        .join(known, "company_id", "left_anti")
+        .select("person_id", "company_id", "stints")
     )
 
 

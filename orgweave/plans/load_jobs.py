@@ -315,21 +315,15 @@ def person_edges_latest(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     per_file = per_file.withColumn("_ended", _ended_text("end_date", as_of))
     per_file = per_file.withColumn("_file", file_order())
     closes = per_file.where("_ended").groupBy("person_id").agg(F.max("_file").alias("_closed"))
-    opened = (
-        restrict_to_known(per_file.where(~F.col("_ended")), known)
-        .groupBy("person_id", "company_id")
-        .agg(F.max("_file").alias("_opened"))
-    )
+    opened = per_file.where(~F.col("_ended")).groupBy("person_id", "company_id").agg(F.max("_file").alias("_opened"))
+    opened = restrict_to_known(opened, known)
     works = (
         opened.join(closes, "person_id", "left")
         .where(F.col("_closed").isNull() | (F.col("_opened") > F.col("_closed")))
         .select(F.lit("WORKS_AT").alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
     )
-    former = (
-        restrict_to_known(per_file.where("_ended"), known)
-        .select(F.lit("EX_EMPLOYEE_OF").alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
-        .distinct()
-    )
+    left = restrict_to_known(per_file.where("_ended").select("person_id", "company_id").distinct(), known)
+    former = left.select(F.lit("EX_EMPLOYEE_OF").alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
     return works.unionByName(former)
 
 

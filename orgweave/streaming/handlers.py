@@ -3,8 +3,9 @@
 Every handler is a pure function of (batch, previous tables, stamp) returning
 the next tables, built with joins and aggregations only.
 
-Re-delivered messages are ignored: each store keeps the highest offset applied
-per topic partition, and a message at or below it has been seen already.
+Every stored row keeps the feed position of the change that wrote it, and only a
+later change replaces it.  So messages may be delivered again, and files may
+arrive in any order: the result is the same.
 """
 
 from __future__ import annotations
@@ -21,25 +22,15 @@ from orgweave.operators.edges import ACQUIRED, EX_EMPLOYEE_OF, WORKS_AT
 from orgweave.operators.records import DEFAULT_AS_OF, ended
 from orgweave.operators.upsert import upsert
 from orgweave.sources.entities import ACQUISITIONS, BY_TOPIC, COMPANIES, PERSONS
-from orgweave.sources.feed import decode_messages, deliveries, feed_order, message_records, typed_changes
+from orgweave.sources.feed import DELIVERY, decode_messages, deliveries, feed_order, message_records, typed_changes
 
-OFFSETS_SCHEMA = "topic string, partition int, max_offset bigint"
+# Where in the feed a stored row's last change stood; null for rows from landing records.
+POSITION = "feed_position"
+POSITION_TYPE = "struct<offset:bigint,partition:int,pos:int>"
 
 
-def new_deliveries(batch: DataFrame, offsets: DataFrame | None) -> DataFrame:
-    """Deliveries of the batch above the stored high-water mark of their topic partition."""
-    fresh = deliveries(batch)
-    if offsets is None:
-        return fresh
-    joined = fresh.join(F.broadcast(offsets), ["topic", "partition"], "left")
-    return joined.where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
-
-
-def advance_offsets(offsets: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    seen = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-    if offsets is not None:
-        seen = offsets.unionByName(seen).groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset"))
-    return seen
+def not_from_feed() -> Column:
+    return F.lit(None).cast(POSITION_TYPE)
 
 
 def set_aside(decoded: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -57,7 +48,8 @@ def set_aside(decoded: DataFrame, records: DataFrame | None = None) -> DataFrame
 
 def last_change(changes: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """The last applicable change per key in feed order, even within one message."""
-    return latest_by(changes.where("applicable"), keys, columns, order=feed_order())
+    placed = changes.where("applicable").withColumn(POSITION, feed_order())
+    return latest_by(placed, keys, [*columns, POSITION], order=feed_order())
 
 
 # ---------------------------------------------------------------- companies
@@ -67,20 +59,17 @@ def seed_organizations(companies: DataFrame) -> DataFrame:
     """Organizations from the landing records: each company's last record, created at its first load."""
     rows = companies.where(F.col("company_id").isNotNull())
     last = latest_by(rows, ["company_id"], ["company_name", "headcount"], extra={"created": F.min("loaded_at")})
-    return last.withColumn("updated", F.lit(None).cast("timestamp"))
+    return last.withColumns({"updated": F.lit(None).cast("timestamp"), POSITION: not_from_feed()})
 
 
 def company_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> dict[str, DataFrame]:
     """Apply the companies topic of one micro-batch to ``organizations``."""
-    offsets = state.get("offsets")
-    fresh = new_deliveries(batch.where(F.col("topic") == COMPANIES.topic), offsets)
-    decoded = decode_messages(fresh)
+    decoded = decode_messages(deliveries(batch.where(F.col("topic") == COMPANIES.topic)))
     changes = typed_changes(message_records(decoded), COMPANIES)
     latest = last_change(changes, ["company_id"], ["company_name", "headcount"])
-    organizations = upsert(state["organizations"], latest, ["company_id"], ["company_name", "headcount"], stamp)
+    organizations = upsert(state["organizations"], latest, ["company_id"], ["company_name", "headcount"], stamp, POSITION)
     return {
         "organizations": organizations,
-        "offsets": advance_offsets(offsets, fresh),
         "set_aside": set_aside(decoded, changes).withColumn("batch_id", F.lit(batch_id)),
     }
 
@@ -101,7 +90,7 @@ def seed_graph(companies: DataFrame, acquisitions: DataFrame, employments: DataF
 
     def stamped(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
         last = latest_by(rows, keys, columns, extra={"created": F.min("loaded_at")})
-        return last.withColumn("updated", F.lit(None).cast("timestamp"))
+        return last.withColumns({"updated": F.lit(None).cast("timestamp"), POSITION: not_from_feed()})
 
     acq = acquisitions.where(F.col("parent_company_id").isNotNull() & F.col("acquired_company_id").isNotNull())
     emp = employments.where(F.col("person_id").isNotNull() & F.col("company_id").isNotNull())
@@ -118,9 +107,9 @@ def seed_graph(companies: DataFrame, acquisitions: DataFrame, employments: DataF
 
 def person_edges_for(stints: DataFrame, known: DataFrame, as_of: dt.date) -> DataFrame:
     is_ended = ended(as_of)
-    status = stints.join(known, "company_id", "left_semi").groupBy("person_id", "company_id").agg(
+    status = stints.groupBy("person_id", "company_id").agg(
         F.bool_or(~is_ended).alias("has_open"), F.bool_or(is_ended).alias("has_ended")
-    )
+    ).join(known, "company_id", "left_semi")
     works = status.where("has_open").select(F.lit(WORKS_AT).alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
     former = status.where("has_ended").select(F.lit(EX_EMPLOYEE_OF).alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
     return works.unionByName(former)
@@ -145,9 +134,7 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
     """
 
     def handle(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> list:
-        offsets = state.get("offsets")
-        fresh = new_deliveries(batch, offsets)
-        decoded = decode_messages(fresh)
+        decoded = decode_messages(deliveries(batch))
         records = message_records(decoded)
         company = typed_changes(records, COMPANIES)
         acq = typed_changes(records, ACQUISITIONS)
@@ -158,7 +145,6 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
             "_company_changes": company.where("applicable"),
             "_acquisition_changes": acq.where("applicable"),
             "_person_changes": person.where("applicable"),
-            "offsets": advance_offsets(offsets, fresh),
             "set_aside": set_aside(decoded, parsed)
             .withColumn("batch_id", F.lit(batch_id))
             .withColumn("batch_millis", epoch_millis(stamp)),
@@ -169,27 +155,27 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
             return {
                 "organizations": upsert(
                     state["organizations"], last_change(w["_company_changes"], ["company_id"], ["company_name", "headcount"]),
-                    ["company_id"], ["company_name", "headcount"], stamp,
+                    ["company_id"], ["company_name", "headcount"], stamp, POSITION,
                 ),
                 "acquisitions": upsert(
                     state["acquisitions"],
                     last_change(w["_acquisition_changes"], list(ACQUISITIONS.keys), ["merged_into_parent_company"]),
-                    list(ACQUISITIONS.keys), ["merged_into_parent_company"], stamp,
+                    list(ACQUISITIONS.keys), ["merged_into_parent_company"], stamp, POSITION,
                 ),
                 "subsidiaries": upsert(
                     state["subsidiaries"],
                     last_change(w["_acquisition_changes"], ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"]),
-                    ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"], stamp,
+                    ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"], stamp, POSITION,
                 ),
                 "persons": upsert(
                     state["persons"],
                     last_change(people, ["person_id"], ["company_id", "employment_title", "start_date", "end_date"]),
-                    ["person_id"], ["company_id", "employment_title", "start_date", "end_date"], stamp,
+                    ["person_id"], ["company_id", "employment_title", "start_date", "end_date"], stamp, POSITION,
                 ),
                 "stints": upsert(
                     state["stints"],
                     last_change(w["_person_changes"], STINT_KEYS, ["employment_title", "end_date"]),
-                    STINT_KEYS, ["employment_title", "end_date"], stamp,
+                    STINT_KEYS, ["employment_title", "end_date"], stamp, POSITION,
                 ),
             }
 
@@ -224,9 +210,9 @@ def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
 
 
 def stats_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> dict[str, DataFrame]:
-    """Company writes plus per-topic counts of what was read, decoded and set aside."""
+    """Company writes plus per-topic counts of what was read, decoded and set aside, each delivery counted once."""
     out = company_batch(batch, state, stamp, batch_id)
-    fresh = new_deliveries(batch, state.get("offsets_all"))
+    fresh = deliveries(batch).join(state["counted"], list(DELIVERY), "left_anti")
     decoded = decode_messages(fresh)
     usable = F.col("valid") & F.col("topic").isin(*BY_TOPIC)
     counts = decoded.groupBy("topic").agg(
@@ -239,53 +225,47 @@ def stats_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, ba
             F.sum("messages").alias("messages"), F.sum("valid_messages").alias("valid_messages"), F.sum("records").alias("records")
         )
     out["feed_stats"] = counts
-    out["offsets_all"] = advance_offsets(state.get("offsets_all"), fresh)
+    out["counted"] = state["counted"].unionByName(fresh.select(*DELIVERY))
     return out
 
 
 # ---------------------------------------------------------------- orphans
 
 
+ORDER_TYPE = "struct<timestamp:timestamp,topic:string,offset:bigint,pos:int>"
+
+
 def orphan_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> dict[str, DataFrame]:
-    """Hold acquisitions and jobs whose company is not yet known; link them when it arrives.
+    """Hold acquisitions and jobs of companies without a landing record, and when these companies arrive.
 
-    State: ``known`` (company_id, known_at), ``pending`` orphans (kind, src,
-    dst, company_id, first_at) and ``linked`` edges.  Within a batch, records
-    are placed in feed order (timestamp, topic, offset, position) against each
-    company's first arrival in the batch.
+    State: ``landed`` (company_id of the landing records), ``arrivals``
+    (company_id and its first place in the feed) and ``waiting`` (kind, src, dst,
+    company_id and the first place of such a record).  Both places are
+    minima, so the batches may come in any order and more than once.
     """
-    offsets = state.get("offsets")
-    fresh = new_deliveries(batch, offsets)
-    records = message_records(decode_messages(fresh))
-    order = F.struct("timestamp", "topic", "offset", "pos")
-    arrivals = (
-        typed_changes(records, COMPANIES).where("applicable")
-        .groupBy("company_id").agg(F.min(order).alias("_arrival"))
-        .join(state["known"].select("company_id"), "company_id", "left_anti")
-    )
-    acq = typed_changes(records, ACQUISITIONS).where("applicable").select(
+    records = message_records(decode_messages(deliveries(batch)))
+    place = F.struct("timestamp", "topic", "offset", "pos")
+    arrivals = typed_changes(records, COMPANIES).where("applicable").select("company_id", place.alias("arrival"))
+    acquisitions = typed_changes(records, ACQUISITIONS).where("applicable").select(
         F.lit("acquisition").alias("kind"), F.col("parent_company_id").alias("src"), F.col("acquired_company_id").alias("dst"),
-        F.col("parent_company_id").alias("company_id"), "timestamp", order.alias("_order"),
+        F.col("parent_company_id").alias("company_id"), place.alias("first"),
     )
     jobs = typed_changes(records, PERSONS).where("applicable").select(
-        F.lit("employment").alias("kind"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"),
-        "company_id", "timestamp", order.alias("_order"),
-    )
-    candidates = acq.unionByName(jobs).join(state["known"].select("company_id"), "company_id", "left_anti")
-    orphans = (
-        candidates.join(arrivals, "company_id", "left")
-        .where(F.col("_arrival").isNull() | (F.col("_order") < F.col("_arrival")))
-        .groupBy("kind", "src", "dst", "company_id")
-        .agg(F.min("timestamp").alias("first_at"))
-    )
-    pending = state["pending"].unionByName(orphans).groupBy("kind", "src", "dst", "company_id").agg(
-        F.min("first_at").alias("first_at")
+        F.lit("employment").alias("kind"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"), "company_id", place.alias("first")
     )
-    arrived = arrivals.select("company_id", F.col("_arrival.timestamp").alias("linked_at"))
-    linked_now = pending.join(arrived, "company_id").select("kind", "src", "dst", "first_at", "linked_at")
+    waiting = acquisitions.unionByName(jobs).groupBy("kind", "src", "dst", "company_id").agg(F.min("first").alias("first"))
+    landed = state["landed"]
     return {
-        "known": state["known"].unionByName(arrived.withColumnRenamed("linked_at", "known_at")),
-        "pending": pending.join(arrived, "company_id", "left_anti"),
-        "linked": state["linked"].unionByName(linked_now),
-        "offsets": advance_offsets(offsets, fresh),
+        "landed": landed,
+        "arrivals": state["arrivals"].unionByName(arrivals.join(landed, "company_id", "left_anti"))
+        .groupBy("company_id").agg(F.min("arrival").alias("arrival")),
+        "waiting": state["waiting"].unionByName(waiting.join(landed, "company_id", "left_anti"))
+        .groupBy("kind", "src", "dst", "company_id").agg(F.min("first").alias("first")),
     }
+
+
+def linked_orphans(arrivals: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Records that came before their company did, with the time of each."""
+    return waiting.join(arrivals, "company_id").where(F.col("first") < F.col("arrival")).select(
+        "kind", "src", "dst", F.col("first.timestamp").alias("first_at"), F.col("arrival.timestamp").alias("linked_at")
+    )

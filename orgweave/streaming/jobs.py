@@ -22,10 +22,11 @@ from orgweave.sources.entities import COMPANIES
 from orgweave.sources.feed import decode_messages
 from orgweave.sources.tables import load_tables
 from orgweave.streaming.handlers import (
-    OFFSETS_SCHEMA,
+    ORDER_TYPE,
     company_batch,
     derive_edges,
     graph_batch_handler,
+    linked_orphans,
     orphan_batch,
     seed_graph,
     seed_organizations,
@@ -43,10 +44,6 @@ def _seed(store: GraphStore, tables: dict[str, DataFrame]) -> None:
         store.write(tables, 0)
 
 
-def _no_offsets(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], OFFSETS_SCHEMA)
-
-
 def run_company_stream(
     spark: SparkSession,
     data_dir: str,
@@ -63,7 +60,7 @@ def run_company_stream(
     """
     store = _store(spark, store_dir, "company-stream")
     t = load_tables(spark, data_dir)
-    _seed(store, {"organizations": seed_organizations(t.companies), "offsets": _no_offsets(spark)})
+    _seed(store, {"organizations": seed_organizations(t.companies)})
     stream = read_feed_stream(spark, feed_dir or data_dir, file_glob, max_files_per_trigger).where(
         F.col("topic") == COMPANIES.topic
     )
@@ -92,8 +89,7 @@ def stream_drain_available(spark: SparkSession, data_dir: str, store_dir: str |
         store,
         {
             "organizations": seed_organizations(t.companies),
-            "offsets": _no_offsets(spark),
-            "offsets_all": _no_offsets(spark),
+            "counted": spark.createDataFrame([], "topic string, partition int, offset bigint"),
             "feed_stats": spark.createDataFrame([], "topic string, messages bigint, valid_messages bigint, records bigint"),
         },
     )
@@ -125,7 +121,6 @@ def graph_change_stream(
     if store.latest() is None:
         t = load_tables(spark, data_dir)
         seed = seed_graph(t.companies, t.acquisitions, t.employments, as_of)
-        seed["offsets"] = _no_offsets(spark)
         seed.pop("edges")
         written = {name: store.write_table(0, name, df) for name, df in seed.items()}
         store.write_table(0, "edges", derive_edges(written["organizations"], written["acquisitions"], written["stints"], as_of))
@@ -135,24 +130,27 @@ def graph_change_stream(
     return store.read("edges").select("type", "src", "dst")
 
 
-def stream_orphan_relink(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_orphan_relink(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    feed_dir: str | None = None,
+    file_glob: str = "feed_messages.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Acquisitions and jobs that arrived in the feed before their company, linked once it arrives."""
     store = _store(spark, store_dir, "orphans")
     t = load_tables(spark, data_dir)
-    known = t.companies.where(F.col("company_id").isNotNull()).select("company_id").distinct().withColumn(
-        "known_at", F.lit(None).cast("timestamp")
-    )
     _seed(
         store,
         {
-            "known": known,
-            "pending": spark.createDataFrame([], "kind string, src bigint, dst bigint, company_id bigint, first_at timestamp"),
-            "linked": spark.createDataFrame([], "kind string, src bigint, dst bigint, first_at timestamp, linked_at timestamp"),
-            "offsets": _no_offsets(spark),
+            "landed": t.companies.where(F.col("company_id").isNotNull()).select("company_id").distinct(),
+            "arrivals": spark.createDataFrame([], f"company_id bigint, arrival {ORDER_TYPE}"),
+            "waiting": spark.createDataFrame([], f"kind string, src bigint, dst bigint, company_id bigint, first {ORDER_TYPE}"),
         },
     )
-    run_stream(spark, read_feed_stream(spark, data_dir), store, orphan_batch)
-    return store.read("linked")
+    run_stream(spark, read_feed_stream(spark, feed_dir or data_dir, file_glob, max_files_per_trigger), store, orphan_batch)
+    return linked_orphans(store.read("arrivals"), store.read("waiting"))
 
 
 def feed_hourly_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -35,8 +35,8 @@ def test_company_stream(spark, request, folder, tmp_path):
     assert all(r.updated is None or r.updated >= r.created for r in rows)
 
 
-def _stage_feed(data_dir, folder, parts):
-    """Split the feed into files by offset range, oldest first, as a topic's segments would be."""
+def _stage_feed(data_dir, folder, parts, newest_first=False):
+    """Split the feed into files by offset range, read in that order or the other way round."""
     table = pq.read_table(os.path.join(data_dir, "feed_messages.parquet"))
     offsets = sorted(set(table.column("offset").to_pylist()))
     os.makedirs(folder)
@@ -47,7 +47,8 @@ def _stage_feed(data_dir, folder, parts):
         mask = pc.and_(pc.greater_equal(table["offset"], bounds[k]), pc.less(table["offset"], bounds[k + 1]))
         path = os.path.join(folder, f"feed_{k:03d}.parquet")
         pq.write_table(table.filter(mask), path)
-        os.utime(path, (1_000_000 + k, 1_000_000 + k))
+        age = parts - k if newest_first else k
+        os.utime(path, (1_000_000 + age, 1_000_000 + age))
 
 
 def test_restarts_equal_one_run(spark, sf_dir, tmp_path):
@@ -68,10 +69,19 @@ def test_restarts_equal_one_run(spark, sf_dir, tmp_path):
     assert len(store.versions()) >= 5
 
 
-def test_graph_stream_in_several_batches(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("newest_first", [False, True])
+@pytest.mark.parametrize(
+    "job,sql", [(j.graph_change_stream, j.GRAPH_CHANGE_STREAM_SQL), (j.stream_orphan_relink, j.STREAM_ORPHAN_RELINK_SQL)], ids=["graph", "orphans"]
+)
+def test_file_order_does_not_matter(spark, odd_dir, tmp_path, job, sql, newest_first):
+    feed = str(tmp_path / "feed")
+    _stage_feed(odd_dir, feed, 3, newest_first)
+    got = job(spark, odd_dir, str(tmp_path / "store"), feed_dir=feed, file_glob="feed_*.parquet", max_files_per_trigger=1)
+    assert_same(got, odd_dir, sql)
+
+
+def test_company_stream_takes_files_newest_first(spark, sf_dir, tmp_path):
     feed = str(tmp_path / "feed")
-    _stage_feed(odd_dir, feed, 4)
-    edges = j.graph_change_stream(
-        spark, odd_dir, str(tmp_path / "store"), feed_dir=feed, file_glob="feed_*.parquet", max_files_per_trigger=1
-    )
-    assert_same(edges, odd_dir, j.GRAPH_CHANGE_STREAM_SQL)
+    _stage_feed(sf_dir, feed, 3, newest_first=True)
+    store = j.run_company_stream(spark, sf_dir, feed, str(tmp_path / "store"), "feed_*.parquet", 1)
+    assert_same(store.read("organizations").select("company_id", "company_name", "headcount"), sf_dir, j.COMPANY_CHANGE_STREAM_SQL)
