@@ -98,15 +98,17 @@ def mix_sources(
     )
     budget = budget.withColumn(
         "last", F.greatest(F.lit(0), F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
-    )
+    ).checkpoint()
+    few_sources = budget.count() <= BROADCAST_SOURCES
+    budgets = budget.select("source_key", "last")
     # The place where the last pass ends: its draw, its words and how many of them are still taken.
     ends = (
-        ordered.join(budget.select("source_key", "last"), "source_key")
+        ordered.join(F.broadcast(budgets) if few_sources else budgets, "source_key")
         .where((F.col("before") < F.col("last")) & (F.col("before") + F.col("words") >= F.col("last")))
         .select("source_key", F.col("draw").alias("end"), F.col("words").alias("end_words"), (F.col("last") - F.col("before")).alias("end_takes"))
     )
     cuts = budget.join(ends, "source_key", "left").checkpoint()
-    if cuts.count() <= BROADCAST_SOURCES:
+    if few_sources:
         cuts = F.broadcast(cuts)
     rest = (
         F.when(F.col("draw") < F.col("end"), F.col("size"))
