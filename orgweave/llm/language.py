@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from orgweave.llm.text import documents, string_bytes, text_pieces
 
-# Bounds of the labelled sample: documents per language, characters taken of
-# each, and bytes per language.  An automaton has at most two states a byte.
+# Bounds of the labelled sample: different texts per language, and bytes per
+# language, which its texts share evenly.  An automaton has at most two states a byte.
 SAMPLE_DOCUMENTS = 150
-SAMPLE_CHARS = 2_000
 SAMPLE_BYTES = 60_000
 
 # Texts are parsed in blocks of this many bytes, all blocks side by side.  A
@@ -49,7 +48,7 @@ def _normal(text: Column) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
@@ -142,20 +141,27 @@ def count_phrases(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) ->
 def fit(labelled: DataFrame) -> LanguageModel:
     """A model from ``labelled`` (text, lang).
 
-    The sample is bounded: SAMPLE_DOCUMENTS texts of each language, picked by
-    hash, and a passage of each.  Rows without a language or a letter teach
-    nothing.
+    The sample is bounded: SAMPLE_DOCUMENTS different texts of each language,
+    picked by hash, and a passage from a hashed place in each.  Texts that are equal but for
+    case and white space count as one.  Rows without a language or a letter
+    teach nothing.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    picked = (
-        usable.select("lang", "text", F.row_number().over(first).alias("nth"))
-        .where(F.col("nth") <= SAMPLE_DOCUMENTS)
-        .select("lang", _normal(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+    letters = F.translate(_normal(F.col("text")), " \t\n\v\f\r", "")
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text", F.xxhash64(letters).alias("key"))
+    first = Window.partitionBy("lang").orderBy("key")
+    picked = usable.select("lang", "key").distinct().withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= SAMPLE_DOCUMENTS)
+    # One byte of each text's share goes to the space before it.
+    share = (F.lit(SAMPLE_BYTES) / F.count("*").over(Window.partitionBy("lang"))).cast("int") - 1
+    picked = picked.select("lang", "key", share.alias("share"))
+    place = F.pmod("key", F.greatest(F.length("text") - F.col("share"), F.lit(0)) + 1).cast("int") + 1
+    passages = (
+        usable.join(F.broadcast(picked), ["lang", "key"])
+        .groupBy("lang", "key", "share")
+        .agg(F.min(_normal(F.substring("text", place, F.col("share")))).alias("text"))
     )
     samples: dict[str, str] = {}
-    for row in picked.orderBy("lang", "text").collect():
-        samples[row.lang] = samples.get(row.lang, "") + " " + row.text
+    for row in passages.orderBy("lang", "key").collect():
+        samples[row.lang] = samples.get(row.lang, "") + " " + row.text.encode()[: row.share].decode(errors="ignore")
     return build_model(samples)
 
 
@@ -190,7 +196,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     text = F.col("row.text")
-    return row.select("row", F.when(_has_letter(text), _normal(text)).alias("normal")).mapInArrow(predict, schema)
+    return row.select("row", F.when(has_letter(text), _normal(text)).alias("normal")).mapInArrow(predict, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 from tokenizers import Tokenizer
@@ -124,6 +125,17 @@ def test_languages(docs, texts):
     assert sum(r.row.lang == r.lang_pred for r in labelled) >= 0.95 * len(labelled)
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    """Many copies of a text, also with other white space, don't keep other texts out of the sample."""
+    random = Random(3)
+    # Made up for the test: words of random letters, so that each text is only recognised if it was learned.
+    texts = [" ".join("".join(random.choices("abcdefghijklmnop", k=7)) for _ in range(40)) for _ in range(24)]
+    rows = [(text.replace(" ", " " * (1 + copy % 2)), "one" if n % 2 else "two") for n, text in enumerate(texts) for copy in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify(docs.distinct(), language.fit(docs)).collect()
+    assert all(r.row.lang == r.lang_pred and r.score > 0.5 for r in found)
+
+
 FIXED = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
