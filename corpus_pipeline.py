@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept:
 
-1. language: drops texts in which no language can be told, and fills in
-   missing language labels;
+1. language: drops texts without a letter, and fills in missing language
+   labels where there are labelled texts to learn from;
 2. exact copies: keeps one row of texts that are equal but for white space;
 3. near copies: keeps one document of each group of similar texts;
 4. mixing: repeats or leaves out documents until sources have their target weights;
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from orgweave.llm.bpe import encode_texts, load_vocabulary, tokenizer_file
 from orgweave.llm.exact_dedup import find_copies, text_sha256
-from orgweave.llm.language import UNKNOWN, fit, identify
+from orgweave.llm.language import UNKNOWN, fit, has_letter, identify
 from orgweave.llm.mixing import mix_sources
 from orgweave.llm.near_dedup import near_duplicates
 from orgweave.session import run_dir
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a letter; a null lang takes the predicted one.  Learns from the labelled documents."""
-    found = identify(docs, fit(docs.select("text", "lang"))).where(F.col("lang_pred") != UNKNOWN)
-    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops texts without a letter; a null lang takes the predicted one, if any language is labelled to learn from."""
+    found = identify(docs.where(has_letter(F.col("text"))), fit(docs.select("text", "lang")))
+    predicted = F.nullif("lang_pred", F.lit(UNKNOWN))
+    return found.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", label_languages),
     ("exact_copies", drop_copies),
     ("near_copies", drop_near_copies),
     ("mixing", mix),
