@@ -5,15 +5,18 @@ characters.  A run of RUN symbols is an anchor when the smallest symbol hash
 in it stands at its first or last place.  Whether a run is an anchor depends on the run
 alone, so that an edit leaves all anchors outside it as they were.
 
-The fingerprint keeps the SIZE smallest anchor hashes, which estimate how large
-a part of their anchors two texts share.
+Anchors that two texts share at the same distance from each other are passages
+that they have in common.  The fingerprint, a digest for quick comparison, keeps
+the SIZE smallest anchor hashes, which estimate how large a part of their anchors
+two texts share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SYMBOL_CHARS = 16
@@ -21,6 +24,9 @@ RUN = 5
 SIZE = 64
 _DIGITS = 8
 
+# Anchors of equal text are less than RUN places apart; a passage goes on over a small edit of this many.
+GAP = 20
+
 
 def _with(value: Column, use) -> Column:
     """``use(value)``, with the value worked out once."""
@@ -51,9 +57,35 @@ def anchors(text: Column) -> Column:
     return _with(F.transform(symbols, lambda symbol: F.xxhash64(symbol)), select)
 
 
-def fingerprint(text: Column) -> Column:
-    """The smallest anchor hashes, ascending, as hexadecimal digits; equal texts have equal ones."""
-    high = F.transform(anchors(text), lambda anchor: F.shiftrightunsigned(anchor["hash"], 32))
+def shared_passages(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Passages that the texts of ``one`` and ``other`` with equal ``keys`` have in common.
+
+    Both hold ``keys``, which tell their rows apart, and ``anchors``.  Returns
+    keys, place and other_place (where the passage begins in each text), length (in
+    symbols) and n_anchors.  Where an anchor is repeated, its first place in one text is matched
+    with its first in the other, the second with the second, and so on.
+    """
+
+    def listed(texts: DataFrame, place: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy(*keys, "hash").orderBy(place))
+        return texts.select(*keys, F.inline("anchors").alias(place, "hash")).withColumn("nth", nth)
+
+    offset = F.col("other_place") - F.col("place")
+    found = listed(one, "place").join(listed(other, "other_place"), [*keys, "hash", "nth"]).withColumn("offset", offset)
+    along = Window.partitionBy(*keys, "offset").orderBy("place")
+    begins = F.coalesce(F.col("place") - F.lag("place").over(along) > GAP, F.lit(True))
+    numbered = found.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(along))
+    return numbered.groupBy(*keys, "offset", "passage").agg(
+        F.min("place").alias("place"),
+        F.min("other_place").alias("other_place"),
+        (F.max("place") - F.min("place") + RUN).alias("length"),
+        F.count("*").alias("n_anchors"),
+    ).drop("offset", "passage")
+
+
+def fingerprint(found: Column) -> Column:
+    """The smallest hashes of a text's anchors, ascending, as hexadecimal digits; equal texts have equal ones."""
+    high = F.transform(found, lambda anchor: F.shiftrightunsigned(anchor["hash"], 32))
     smallest = F.slice(F.sort_array(F.array_distinct(high)), 1, SIZE)
     return F.array_join(F.transform(smallest, lambda value: F.lpad(F.hex(value), _DIGITS, "0")), "")
 
