@@ -1,7 +1,7 @@
 """Fingerprints of texts from closed syncmers.
 
-A text is read as a row of symbols: its words, long ones cut every SYMBOL_CHARS
-characters.  A run of RUN symbols is an anchor when the smallest symbol hash
+A text is read as a row of symbols: its words, and in unspaced runs of more than
+SYMBOL_CHARS characters the PIECE_CHARS characters from each place on.  A run of RUN symbols is an anchor when the smallest symbol hash
 in it stands at its first or last place.  Whether a run is an anchor depends on the run
 alone, so that an edit leaves all anchors outside it as they were.
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SYMBOL_CHARS = 16
+PIECE_CHARS = 3
 RUN = 5
 SIZE = 64
 _DIGITS = 8
@@ -27,6 +28,9 @@ _DIGITS = 8
 # Anchors of equal text are less than RUN places apart; a passage goes on over a small edit of this many.
 GAP = 20
 
+_WORD = rf"(?<!\S)\S{{1,{SYMBOL_CHARS}}}+(?!\S)"
+_SYMBOL = rf"(?=({_WORD}|\S{{1,{PIECE_CHARS}}}))(?:{_WORD}|\S)"
+
 
 def _with(value: Column, use) -> Column:
     """``use(value)``, with the value worked out once."""
@@ -39,7 +43,7 @@ def anchors(text: Column) -> Column:
     A text with fewer than RUN symbols is one anchor as a whole; a null text, or one
     without words, has none.
     """
-    symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\x20\x09-\x0D]{{1,{SYMBOL_CHARS}}}"), 0)
+    symbols = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SYMBOL), 1)
 
     def select(hashes: Column) -> Column:
         def run_at(place: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Passages that texts share."""
+"""Shared passages, and likeness of texts without spaces."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from orgweave.llm.fingerprints import anchors, shared_passages
+from orgweave.llm.fingerprints import anchors, fingerprint, likeness, shared_passages
 
 
 def test_finds_a_short_passage_in_long_texts(spark):
@@ -19,3 +19,11 @@ def test_finds_a_short_passage_in_long_texts(spark):
     assert len(found) == 1
     assert found[0].other_place - found[0].place == 4000
     assert 3000 <= found[0].place < 3005 and 90 <= found[0].length <= 100
+
+
+def test_insertion_in_unspaced_text(spark):
+    random = Random(6)
+    text = "".join(chr(random.randrange(0x4E00, 0x9000)) for _ in range(2000))  # made up for the test
+    docs = spark.createDataFrame([(text, "x" + text)], "one string, other string")
+    prints = [fingerprint(anchors(F.col(side))) for side in ("one", "other")]
+    assert docs.select(likeness(*prints)).first()[0] > 0.9
