@@ -50,18 +50,24 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     )
 
 
-def _links(messages: DataFrame) -> list[DataFrame]:
-    """For n = 0, 1, ...: each message that has an ancestor 2^n steps up, and that ancestor (``up``)."""
+def _links(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For n = 0, 1, ...: each message that has an ancestor 2^n steps up, and that ancestor (``up``).
+
+    Also returns the messages whose ancestors never end, as they lead into a circle.
+    """
     known = messages.select("tree_id", "message_id")
     parents = messages.select("tree_id", "message_id", F.col("parent_id").alias("up")).where("up IS NOT NULL")
     reach = parents.join(known.withColumnRenamed("message_id", "up"), ["tree_id", "up"], "left_semi")
     reach = reach.select("tree_id", "message_id", "up").checkpoint()
     levels = []
-    while not reach.isEmpty():
+    before, size = None, reach.count()
+    while size and size != before:  # where ancestors end, ever fewer messages have one so far up
         levels.append(reach)
         above = reach.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"))
         reach = reach.join(above, ["tree_id", "up"]).select("tree_id", "message_id", F.col("next").alias("up")).checkpoint()
-    return levels
+        before, size = size, reach.count()
+    endless = reach.select("tree_id", "message_id")
+    return [level.join(endless, ["tree_id", "message_id"], "left_anti") for level in levels] if size else levels, endless
 
 
 def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
@@ -71,7 +77,8 @@ def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     score is the mean of its messages' scores, null counting as 0; ties go to
     the smaller leaf_id.
     """
-    levels = _links(messages)
+    levels, endless = _links(messages)
+    messages = messages.join(endless, ["tree_id", "message_id"], "left_anti")
     leaves = messages.select("tree_id", "message_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     if levels:
         answered = levels[0].select("tree_id", F.col("up").alias("message_id"))
@@ -81,8 +88,7 @@ def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
         higher = members.join(reach, ["tree_id", "message_id"]).select(
             "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("above") + (1 << n)).alias("above")
         )
-        members = members.union(higher)
-    members = members.checkpoint()
+        members = members.union(higher).checkpoint()
     scores = messages.select("tree_id", "message_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     scored = members.join(scores, ["tree_id", "message_id"]).groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("score"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")

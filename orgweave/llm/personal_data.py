@@ -182,11 +182,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long") for kind in KINDS}
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     fixed = F.filter("spans", lambda s: s["kind"] != "secret")
     return found.select(
         "doc_id",
-        *(count.alias(name) for name, count in counts.items()),
+        *map(count, KINDS),
         F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

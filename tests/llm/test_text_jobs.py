@@ -161,3 +161,18 @@ def test_personal_data(docs, texts):
         spans = [(k, m.start(), m.end()) for k, p in FIXED.items() for m in re.finditer(p, text) if passes(k, m[0])]
         want[doc_id, tuple(spans)] += 1
     assert got == want
+
+
+def test_personal_data_digests(spark, odd_dir):
+    """The whole job, every column computed."""
+    want = {}
+    for row in spark.read.parquet(f"{odd_dir}/documents.parquet").collect():
+        spans = [(k, m.start(), m.end()) for k, p in FIXED.items() for m in re.finditer(p, row.text or "") if passes(k, m[0])]
+        kinds = Counter(kind for kind, _, _ in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        want[row.doc_id] = (*(kinds[kind] for kind in FIXED), sha(listed), listed)
+    for row in personal_data.document_personal_data(spark, odd_dir).collect():
+        *counts, digest, listed = want[row.doc_id]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone, row.base_sha256] == [*counts, digest]
+        secrets = row.spans.count("secret:")
+        assert secrets == row.n_secret and ",".join(s for s in row.spans.split(",") if not s.startswith("secret:")) == listed
