@@ -1,18 +1,19 @@
 """Removes passages that an earlier document already holds, byte by byte.
 
-The documents that hold a passage must meet in one task.  So every stretch of text is sent to a
+The documents that hold a passage must meet in one task.  So every stretch of text belongs to a
 bucket that its own content names: of all 16-byte pieces in a window of ``min_bytes``, the one with the
-lowest hash decides.  Neighbouring windows mostly agree and travel as one stretch, and equal windows always
-reach the same bucket, wherever they stand.
-
-In its bucket, every place becomes a suffix, and suffixes are sorted.  Of those that agree with a suffix in
-their first ``min_bytes`` bytes, the nearest ones before and after it that belong to a smaller document
-are found by following links to ever smaller documents, as for a longest-previous-factor array.
-If there is one, the suffix starts with a repeated passage.
-
-Stretches that recur within a task's input are settled there, so that a passage which
-very many documents share leaves each task once.  Buckets that are still too large, because many different
-texts surround a frequent piece, are dealt again window by window.
+lowest hash, its anchor, decides.  Neighbouring windows mostly agree and form one stretch, and equal windows always
+belong to the same bucket, wherever they stand.
+
+1. Texts are packed into blocks.  Each block sends the hashes of its anchors, and learns which of them other documents hold too.
+2. Only stretches with such an anchor are sent to their buckets.  Those that recur within a
+   block are settled there, so that a passage which very many documents share leaves each block once.
+3. In a bucket, every place becomes a suffix, and suffixes are sorted.  Of those that agree with a suffix in
+   their first ``min_bytes`` bytes, the nearest ones before and after it that belong to a smaller document
+   are found by following links to ever smaller documents, as for a longest-previous-factor array.
+   If there is one, the suffix starts with a repeated passage.
+
+Buckets that are too large for a task, because many different texts surround a frequent anchor, are dealt again window by window.
 """
 
 from __future__ import annotations
@@ -24,47 +25,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from orgweave.llm.text import documents, mixed, ragged
+from orgweave.llm.text import documents, mixed, ragged, string_bytes, text_pieces
 from orgweave.session import shared_dir
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 16
 
-# Bytes a task works on at a time, and bytes of a bucket on average.
-PIECE_BYTES, BUCKET_BYTES = 2 << 20, 8 << 20
+# Bytes of a bucket on average; a task holds some ten times as much.
+BUCKET_BYTES = 8 << 20
 
 _LAST = 2**63 - 1
 _SETTLED = -1
-_STRETCHES = "bucket long, doc array<long>, unit array<long>, start array<int>, size array<int>, anchor array<int>, data binary"
+_DEALT = "bucket long, piece long, doc array<long>, text array<int>, start array<int>, size array<int>, code array<int>, data binary"
 
 
-@dataclass
-class Stretches:
-    """Pieces of texts: bytes end to end, their bounds, and for each piece its document, its text's hash and its place there."""
+def _packed(data: np.ndarray) -> bytes:
+    return pa.compress(pa.py_buffer(np.ascontiguousarray(data)), "zstd", asbytes=True)
 
-    data: np.ndarray
-    bounds: np.ndarray
-    doc: np.ndarray
-    unit: np.ndarray
-    start: np.ndarray
 
+def _unpacked(data: pa.Scalar, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data.as_buffer(), size, "zstd"), np.uint8) if size else np.zeros(0, np.uint8)
 
-def _binary(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all values end to end, and each value's bounds in them."""
-    array = array.cast(pa.large_binary())
-    bounds = np.frombuffer(array.buffers()[1], np.int64)[array.offset : array.offset + len(array) + 1]
-    return np.frombuffer(array.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
-
-def _pieces(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of whole rows with about ``size`` bytes in ``column``."""
-    for batch in batches:
-        if batch.num_rows:
-            piece = _binary(batch.column(column))[1][1:] // size
-            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
-            yield from (batch.slice(one, two - one) for one, two in zip(cuts, cuts[1:]))
+def _list(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    return batch.column(name)[row].values.to_numpy()
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -96,55 +81,118 @@ def _lowest(values: np.ndarray, count: int) -> np.ndarray:
     return values
 
 
-def deal(given: Stretches, min_bytes: int, anchor_bytes: int, buckets: int, first_bucket: int) -> Iterator[pa.RecordBatch]:
-    """Cuts texts into stretches by bucket; those already seen in a smaller document come back settled."""
-    data, bounds = given.data, given.bounds
-    if len(data) < min_bytes:
-        return
+@dataclass
+class Stretches:
+    """Stretches of texts laid end to end: where they start, their lengths, texts and anchors."""
+
+    words: np.ndarray
+    opens: np.ndarray
+    size: np.ndarray
+    text: np.ndarray
+    anchor: np.ndarray
+
+
+def stretches(data: np.ndarray, bounds: np.ndarray, min_bytes: int, anchor_bytes: int) -> Stretches:
+    """Cuts texts where the anchor of the window changes.  Each stretch goes on to the end of its last window."""
     words = _words(data)
-    anchors = _lowest(_hashes(words, np.arange(len(data) - anchor_bytes + 1), anchor_bytes), min_bytes - anchor_bytes + 1)
+    if len(data) < min_bytes:
+        return Stretches(words, *(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64))
+    lowest = _lowest(_hashes(words, np.arange(len(data) - anchor_bytes + 1), anchor_bytes), min_bytes - anchor_bytes + 1)
     long_enough = np.diff(bounds) >= min_bytes
-    inside = np.zeros(len(anchors) + 1, np.int8)
+    inside = np.zeros(len(lowest) + 1, np.int8)
     inside[bounds[:-1][long_enough]] = 1
     inside[bounds[1:][long_enough] - min_bytes + 1] = -1
     inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
-    turn = anchors[1:] != anchors[:-1]
+    turn = lowest[1:] != lowest[:-1]
     opens = np.flatnonzero(inside & np.r_[True, turn | ~inside[:-1]])
     closes = np.flatnonzero(inside & np.r_[turn | ~inside[1:], True]) + 1
     # Long runs under one anchor are cut, so that a stretch's first and last window cover it.
     run, nth = ragged(-(-(closes - opens) // min_bytes))
     opens, closes = opens[run] + nth * min_bytes, np.minimum(opens[run] + (nth + 1) * min_bytes, closes[run])
+    return Stretches(words, opens, closes - opens + min_bytes - 1, np.searchsorted(bounds, opens, "right") - 1, mixed(lowest[opens]))
+
+
+def _group_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+
+
+def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(values))
 
-    text = np.searchsorted(bounds, opens, "right") - 1
-    doc, unit, start = given.doc[text], given.unit[text], given.start[text] + opens - bounds[text]
-    size = closes - opens + min_bytes - 1
-    content = mixed(_hashes(words, opens, min_bytes) + size.astype(np.uint64)) + _hashes(words, closes - 1, min_bytes)
+
+def _code(anchor: np.ndarray) -> np.ndarray:
+    """Tells a bucket's anchors apart."""
+    return (anchor >> np.uint64(33)).astype(np.int32)
+
+
+def _settled(found: Stretches, doc: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Whether a smaller document among these has the same stretch."""
+    if not len(doc):
+        return np.zeros(0, bool)
+    ends = found.opens + found.size - min_bytes
+    content = mixed(_hashes(found.words, found.opens, min_bytes) + found.size.astype(np.uint64)) + _hashes(found.words, ends, min_bytes)
     order = np.lexsort((doc, content))
-    new = np.r_[True, content[order][1:] != content[order][:-1]]
-    first_doc = np.empty(len(order), np.int64)
-    first_doc[order] = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-    settled = first_doc < doc
+    starts = _group_starts(content[order])
+    first = np.empty(len(doc), np.int64)
+    first[order] = np.repeat(doc[order][starts], np.diff(np.r_[starts, len(doc)]))
+    return first < doc
 
-    anchor = mixed(anchors[opens])
-    bucket = np.where(settled, _SETTLED, first_bucket + (anchor % np.uint64(buckets)).astype(np.int64))
+
+def _deal(
+    piece: int, data: np.ndarray, found: Stretches, doc: np.ndarray, text: np.ndarray, start: np.ndarray, min_bytes: int, bucket: np.ndarray
+) -> pa.RecordBatch:
+    """One row per bucket with its stretches; the bucket _SETTLED takes those known to be repeated, without their bytes."""
+    bucket = np.where(_settled(found, doc, min_bytes), _SETTLED, bucket)
     order = np.argsort(bucket, kind="stable")
-    lengths = np.where(settled, 0, size)[order]
-    run, nth = ragged(lengths)
-    sent = data[opens[order][run] + nth]
-    cuts = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)]
-
-    def listed(values: np.ndarray, kind: type) -> pa.Array:
-        return pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(values[order].astype(kind)))
-
-    ends = np.r_[0, np.cumsum(lengths)][cuts].astype(np.int64)
-    blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(sent)])
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(bucket[order][cuts[:-1]]), listed(doc, np.int64), listed(unit, np.int64), listed(start, np.int32),
-            listed(size, np.int32), listed((anchor >> np.uint64(33)), np.int32), blobs.cast(pa.binary()),
-        ],
-        names=["bucket", "doc", "unit", "start", "size", "anchor", "data"],
-    )
+    starts = _group_starts(bucket[order])
+    cuts = np.r_[starts, len(order)]
+    blobs = []
+    for first, last in zip(cuts, cuts[1:]):
+        if bucket[order[first]] == _SETTLED:
+            blobs.append(b"")
+            continue
+        run, nth = ragged(found.size[order[first:last]])
+        blobs.append(_packed(data[found.opens[order[first:last]][run] + nth]))
+    columns = {
+        "bucket": pa.array(bucket[order][starts]), "piece": pa.array(np.full(len(starts), piece)), "doc": _lists(doc[order], cuts),
+        "text": _lists(text[order].astype(np.int32), cuts), "start": _lists(start[order].astype(np.int32), cuts),
+        "size": _lists(found.size[order].astype(np.int32), cuts), "code": _lists(_code(found.anchor)[order], cuts), "data": pa.array(blobs, pa.binary()),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_pieces(batches):
+        data, bounds = string_bytes(batch.column("text"))
+        cuts = np.array([0, batch.num_rows])
+        yield pa.RecordBatch.from_arrays(
+            [_lists(batch.column("doc").to_numpy(), cuts), _lists(np.diff(bounds).astype(np.int32), cuts), pa.array([_packed(data)], pa.binary())],
+            names=["doc", "size", "data"],
+        )
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
+    """Each row of the batches with its bytes and the bounds of the texts in them."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            bounds = np.r_[0, np.cumsum(_list(batch, "size", row), dtype=np.int64)]
+            yield batch, row, _unpacked(batch.column("data")[row], int(bounds[-1])), bounds
+
+
+def _common(table: pa.Table) -> pa.Table:
+    """Of a bucket's anchors, each piece's share of those that two documents hold."""
+    codes = table.column("code").combine_chunks()
+    piece = np.repeat(table.column("piece").to_numpy(), codes.value_lengths().to_numpy())
+    codes = codes.flatten().to_numpy()
+    order = np.lexsort((piece, codes))
+    starts = _group_starts(codes[order])
+    sizes = np.diff(np.r_[starts, len(order)])
+    chosen = order[np.repeat(sizes > 1, sizes)]
+    chosen = chosen[np.lexsort((codes[chosen], piece[chosen]))]
+    firsts = _group_starts(piece[chosen])
+    bucket = table.column("bucket")[0].as_py() if table.num_rows else 0
+    keys = codes[chosen].astype(np.int64) + (bucket << 31)
+    return pa.table({"piece": piece[chosen][firsts], "common": _lists(keys, np.r_[firsts, len(chosen)])})
 
 
 def _smaller_before(docs: np.ndarray, tied: np.ndarray) -> np.ndarray:
@@ -180,118 +228,128 @@ def starts_repeated(words: np.ndarray, places: np.ndarray, docs: np.ndarray, min
 
 def _search(min_bytes: int):
     def search(table: pa.Table) -> pa.Table:
-        doc, unit, start, size, anchor = (
-            table.column(name).combine_chunks().flatten().to_numpy() for name in ("doc", "unit", "start", "size", "anchor")
-        )
-        data = np.concatenate([_binary(chunk)[0] for chunk in table.column("data").chunks])
+        lists = {name: table.column(name).combine_chunks() for name in ("doc", "text", "start", "size", "code")}
+        piece = np.repeat(table.column("piece").to_numpy(), lists["doc"].value_lengths().to_numpy())
+        doc, text, start, size, code = (column.flatten().to_numpy() for column in lists.values())
+        data = np.concatenate([_unpacked(blob, int(sizes.values.to_numpy().sum())) for blob, sizes in zip(table.column("data"), lists["size"])])
         bounds = np.cumsum(size, dtype=np.int64) - size
         # An anchor that one document alone holds can't mark a repeated passage.
-        order = np.argsort(anchor, kind="stable")
-        firsts = np.flatnonzero(np.r_[True, np.diff(anchor[order]) != 0])
+        order = np.argsort(code, kind="stable")
+        firsts = _group_starts(code[order])
         several = np.minimum.reduceat(doc[order], firsts) != np.maximum.reduceat(doc[order], firsts)
         chosen = np.sort(order[np.repeat(several, np.diff(np.r_[firsts, len(order)]))])
         run, nth = ragged(size[chosen] - min_bytes + 1)
         stretch = chosen[run]
         repeated = starts_repeated(_words(data), bounds[stretch] + nth, doc[stretch], min_bytes)
-        before = np.r_[False, repeated[:-1]] & (nth > 0)
-        after = np.r_[repeated[1:], False] & np.r_[nth[1:] > 0, False]
+        before = np.r_[False, repeated[:-1]][: len(nth)] & (nth > 0)
+        after = np.r_[repeated[1:], False][: len(nth)] & np.r_[nth[1:] > 0, False][: len(nth)]
         opens, closes = np.flatnonzero(repeated & ~before), np.flatnonzero(repeated & ~after)
         where = stretch[opens]
-        return pa.table(
-            {
-                "doc": doc[where], "unit": unit[where],
-                "start": (start[where] + nth[opens]).astype(np.int32), "end": (start[where] + nth[closes] + min_bytes).astype(np.int32),
-            }
-        )
+        first, last = (start[where] + nth[opens]).astype(np.int32), (start[where] + nth[closes] + min_bytes).astype(np.int32)
+        return pa.table({"piece": piece[where], "text": text[where], "start": first, "end": last})
 
     return search
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins each text's repeated spans and leaves their bytes out."""
-    for batch in _pieces(batches, "data", PIECE_BYTES):
-        data, bounds = _binary(batch.column("data"))
-        spans = batch.column("spans")
-        text = np.repeat(np.arange(batch.num_rows), spans.value_lengths().fill_null(0).to_numpy())
+    for batch, row, data, bounds in _unpack(batches):
         change = np.zeros(len(data) + 1, np.int64)
-        np.add.at(change, bounds[text] + spans.flatten().field("start").to_numpy(), 1)
-        np.add.at(change, bounds[text] + spans.flatten().field("end").to_numpy(), -1)
+        spans = batch.column("spans")[row].values
+        if spans is not None and len(spans):
+            base = bounds[spans.field("text").to_numpy()]
+            np.add.at(change, base + spans.field("start").to_numpy(), 1)
+            np.add.at(change, base + spans.field("end").to_numpy(), -1)
         removed = np.cumsum(change[:-1]) > 0
         edge = np.zeros(len(data) + 1, bool)
         edge[bounds] = True
         opens = np.flatnonzero(removed & (edge[:-1] | ~np.r_[False, removed[:-1]][: len(data)]))
         closes = np.flatnonzero(removed & (edge[1:] | ~np.r_[removed[1:], False][: len(data)])) + 1
         owner = np.searchsorted(bounds, opens, "right") - 1
-        base = bounds[owner]
-        merged = pa.StructArray.from_arrays([pa.array((opens - base).astype(np.int32)), pa.array((closes - base).astype(np.int32))], ["start", "end"])
-        kept_bounds = np.r_[0, np.cumsum(~removed)][bounds]
-        kept = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), batch.num_rows, [None, pa.py_buffer(kept_bounds.astype(np.int64)), pa.py_buffer(data[~removed])]
-        )
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("row"),
-                pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32), merged),
-                kept.cast(pa.binary()),
-            ],
-            names=["row", "removed", "kept"],
-        )
+        merged = pa.StructArray.from_arrays([pa.array((part - bounds[owner]).astype(np.int32)) for part in (opens, closes)], ["start", "end"])
+        texts = len(bounds) - 1
+        kept_bounds = np.r_[0, np.cumsum(~removed)][bounds].astype(np.int64)
+        kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), texts, [None, pa.py_buffer(kept_bounds), pa.py_buffer(data[~removed])])
+        spans_of = pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32), merged)
+        yield pa.RecordBatch.from_arrays([pa.array(_list(batch, "doc", row)), spans_of, kept.cast(pa.binary())], names=["doc_id", "removed", "kept"])
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """doc, unit, start, end of passages that a smaller document holds; they may overlap."""
-    total = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    # A window's anchor changes about every (min_bytes - ANCHOR_BYTES) / 2 bytes, and each time min_bytes are sent anew.
+def _repeated_spans(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """piece, text, start, end of passages that a smaller document holds; they may overlap."""
     anchor_bytes = min(ANCHOR_BYTES, min_bytes)
-    buckets = total * (1 + 2 * min_bytes // (min_bytes - anchor_bytes + 1)) // BUCKET_BYTES + 1
+    total = pieces.agg(F.sum(F.aggregate("size", F.lit(0).cast("long"), lambda total, size: total + size))).first()[0] or 0
+    buckets = total // BUCKET_BYTES + 1
+
+    def send_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row, data, bounds in _unpack(batches):
+            found = stretches(data, bounds, min_bytes, anchor_bytes)
+            bucket, code, doc = (found.anchor % np.uint64(buckets)).astype(np.int64), _code(found.anchor), _list(batch, "doc", row)[found.text]
+            order = np.lexsort((doc, code, bucket))
+            bucket, code, doc = bucket[order], code[order], doc[order]
+            new_anchor = np.r_[True, (bucket[1:] != bucket[:-1]) | (code[1:] != code[:-1])][: len(order)]
+            new_doc = new_anchor | np.r_[True, doc[1:] != doc[:-1]][: len(order)]
+            # An anchor is sent twice if two documents of the block hold it, and never more often.
+            nth = np.cumsum(new_doc) - np.repeat(np.cumsum(new_doc)[new_anchor], np.diff(np.r_[np.flatnonzero(new_anchor), len(order)]))
+            sent = new_doc & (nth < 2)
+            bucket, code = bucket[sent], code[sent]
+            starts = _group_starts(bucket)
+            piece = np.full(len(starts), batch.column("piece")[row].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(piece), _lists(code, np.r_[starts, len(code)])], names=["bucket", "piece", "code"])
 
     def deal_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches, "data", PIECE_BYTES):
-            doc, unit = (batch.column(name).to_numpy() for name in ("doc", "unit"))
-            yield from deal(Stretches(*_binary(batch.column("data")), doc, unit, np.zeros(len(doc), np.int64)), min_bytes, anchor_bytes, buckets, 0)
-
-    dealt = texts.mapInArrow(deal_texts, _STRETCHES).checkpoint()
-    sizes = dealt.where(F.col("bucket") != _SETTLED).groupBy("bucket").agg(F.sum(F.octet_length("data")).alias("bytes"))
-    too_large = sizes.where(F.col("bytes") > 3 * BUCKET_BYTES).checkpoint()
+        for batch, row, data, bounds in _unpack(batches):
+            found = stretches(data, bounds, min_bytes, anchor_bytes)
+            bucket = (found.anchor % np.uint64(buckets)).astype(np.int64)
+            common = np.isin(_code(found.anchor) + (bucket << 31), _list(batch, "common", row))
+            found = Stretches(found.words, *(column[common] for column in (found.opens, found.size, found.text, found.anchor)))
+            doc, start = _list(batch, "doc", row)[found.text], found.opens - bounds[found.text]
+            yield _deal(batch.column("piece")[row].as_py(), data, found, doc, found.text, start, min_bytes, bucket[common])
+
+    anchors = pieces.mapInArrow(send_anchors, "bucket long, piece long, code array<int>")
+    common = anchors.groupBy("bucket").applyInArrow(_common, "piece long, common array<long>")
+    common = common.groupBy("piece").agg(F.flatten(F.collect_list("common")).alias("common"))
+    dealt = pieces.join(common, "piece").mapInArrow(deal_texts, _DEALT).checkpoint()
+
+    length = F.aggregate("size", F.lit(0).cast("long"), lambda total, size: total + size)
+    sizes = dealt.where(F.col("bucket") != _SETTLED).groupBy("bucket").agg(F.sum(length).alias("bytes"))
+    too_large = sizes.where(F.col("bytes") > 4 * BUCKET_BYTES).checkpoint()
     crowded = (too_large.agg(F.sum("bytes")).first()[0] or 0) * min_bytes // BUCKET_BYTES + 1
 
     def deal_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches, "data", PIECE_BYTES // 4):
-            doc, unit, start, size = (batch.column(name).flatten().to_numpy() for name in ("doc", "unit", "start", "size"))
-            given = Stretches(_binary(batch.column("data"))[0], np.r_[0, np.cumsum(size, dtype=np.int64)], doc, unit, start.astype(np.int64))
-            yield from deal(given, min_bytes, min_bytes, crowded, buckets)
+        for batch, row, data, bounds in _unpack(batches):
+            found = stretches(data, bounds, min_bytes, min_bytes)
+            doc, text, start = (_list(batch, name, row)[found.text] for name in ("doc", "text", "start"))
+            bucket = buckets + (found.anchor % np.uint64(crowded)).astype(np.int64)
+            yield _deal(batch.column("piece")[row].as_py(), data, found, doc, text, start + found.opens - bounds[found.text], min_bytes, bucket)
 
     if not too_large.isEmpty():
-        again = dealt.join(too_large, "bucket", "left_semi").mapInArrow(deal_windows, _STRETCHES).checkpoint()
+        again = dealt.join(too_large, "bucket", "left_semi").mapInArrow(deal_windows, _DEALT).checkpoint()
         dealt = dealt.join(too_large, "bucket", "left_anti").unionByName(again)
-    settled = dealt.where(F.col("bucket") == _SETTLED).select(F.explode(F.arrays_zip("doc", "unit", "start", "size")).alias("s"))
-    settled = settled.select("s.doc", "s.unit", "s.start", (F.col("s.start") + F.col("s.size")).alias("end"))
-    found = dealt.where(F.col("bucket") != _SETTLED).groupBy("bucket").applyInArrow(_search(min_bytes), "doc long, unit long, start int, end int")
+    settled = dealt.where(F.col("bucket") == _SETTLED).select("piece", F.explode(F.arrays_zip("text", "start", "size")).alias("s"))
+    settled = settled.select("piece", "s.text", "s.start", (F.col("s.start") + F.col("s.size")).alias("end"))
+    found = dealt.where(F.col("bucket") != _SETTLED).groupBy("bucket").applyInArrow(_search(min_bytes), "piece long, text int, start int, end int")
     return settled.unionByName(found)
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Takes out of each text every byte that lies in a passage of ``min_bytes`` which a document with a smaller doc_id also holds.
 
-    Returns ``docs`` (any columns, doc_id and text among them) as ``row``, with ``removed`` (the spans taken out, as start and end in
+    Returns, for each row of ``docs``, doc_id, ``removed`` (the spans taken out, as start and end in
     bytes of UTF-8) and ``kept`` (the remaining bytes; a character may be cut in two).  Passages
     are looked up in the texts as given, so the first document to hold one keeps it whole.
 
     A null text counts as empty, and null ids come after all others.  Rows with the same doc_id
-    don't count as earlier than each other.  An empty table gives an empty result.  ``min_bytes`` is at least 8.
+    don't count as earlier than each other.  Other columns are ignored, and an empty table gives an empty
+    result.  ``min_bytes`` is at least 8.  A text passes through one task whole.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     shared_dir(docs.sparkSession)
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).cast("long").alias("doc"), F.xxhash64("text").alias("unit"), data.alias("data"))
-    spans = _repeated_spans(texts, min_bytes).groupBy("doc", "unit").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(
-        F.coalesce("doc_id", F.lit(_LAST)).cast("long").alias("doc"), F.xxhash64("text").alias("unit"), F.struct("*").alias("row"), data.alias("data")
-    )
-    span = StructType().add("start", "integer").add("end", "integer")
-    schema = rows.select("row").schema.add("removed", ArrayType(span)).add("kept", "binary")
-    return rows.join(spans, ["doc", "unit"], "left").select("row", "data", "spans").mapInArrow(_cut, schema)
+    texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).cast("long").alias("doc"), "text")
+    pieces = texts.mapInArrow(_pack, "doc array<long>, size array<int>, data binary").withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    spans = _repeated_spans(pieces, min_bytes).groupBy("piece").agg(F.collect_list(F.struct("text", "start", "end")).alias("spans"))
+    cut = pieces.join(spans, "piece", "left").mapInArrow(_cut, "doc_id long, removed array<struct<start:int,end:int>>, kept binary")
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST)))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +357,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(documents(spark, data_dir).select("doc_id", "text"))
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut.select(
-        "row.doc_id",
+        "doc_id",
         (F.octet_length("kept") + length).alias("n_bytes"),
         length.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),

@@ -32,7 +32,7 @@ def plain_removal(rows, size):
 
 def removal(docs, size):
     rows = repeated_passages.remove_repeated_passages(docs, size).collect()
-    return Counter((r.row.doc_id, tuple((s.start, s.end) for s in r.removed), bytes(r.kept)) for r in rows)
+    return Counter((r.doc_id, tuple((s.start, s.end) for s in r.removed), bytes(r.kept)) for r in rows)
 
 
 # Made up for the test: a passage in different surroundings, runs of one character, and letters of several bytes.
