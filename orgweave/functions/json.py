@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orgweave.functions.dates import parse_job_date
 from orgweave.sources.entities import JSON_TYPES, SPARK_TYPES, EntitySpec
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -61,7 +62,9 @@ def field_type_ok(variant: Column, field: str, kind: str) -> Column:
 
 
 def typed_field(variant: Column, field: str, kind: str) -> Column:
-    """The field's value in its Spark type, or null when absent, null or of the wrong JSON type."""
+    """The field's value in its Spark type, or null when absent, null or of the wrong JSON type.  Dates are job date texts."""
+    if kind == "date":
+        return parse_job_date(typed_field(variant, field, "string"))
     spark_type = SPARK_TYPES[kind].simpleString()
     return F.when(field_type_ok(variant, field, kind), F.try_variant_get(variant, f"$.{field}", spark_type))
 

@@ -13,11 +13,12 @@ from pyspark.sql import types as T
 
 # Spark type of each field kind, and the JSON types a field of that kind accepts
 # (as reported by schema_of_variant); VOID is an explicit JSON null.
-SPARK_TYPES = {"integer": T.LongType(), "string": T.StringType(), "boolean": T.BooleanType()}
+SPARK_TYPES = {"integer": T.LongType(), "string": T.StringType(), "boolean": T.BooleanType(), "date": T.DateType()}
 JSON_TYPES = {
     "integer": ("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID"),
     "string": ("STRING", "VOID"),
     "boolean": ("BOOLEAN", "VOID"),
+    "date": ("STRING", "VOID"),
 }
 
 

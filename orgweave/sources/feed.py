@@ -26,14 +26,14 @@ def deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(list(DELIVERY))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, topics: tuple[str, ...] = KNOWN_TOPICS) -> DataFrame:
     """Adds elements (array of JSON text), valid (one JSON array of objects) and reason (null unless set aside)."""
     text = F.col("value").cast("string")
     value = F.when(F.is_valid_utf8(text), J.single_json_value(text, allow_control_chars=True))
     elements = J.array_elements(value)
     array_of_objects = elements.isNotNull() & J.all_objects(elements)
     reason = (
-        F.when(~F.col("topic").isin(*KNOWN_TOPICS) | F.col("topic").isNull(), F.lit("unknown_topic"))
+        F.when(~F.col("topic").isin(*topics) | F.col("topic").isNull(), F.lit("unknown_topic"))
         .when(F.col("value").isNull(), F.lit("null_value"))
         .when(value.isNull(), F.lit("not_json"))
         .when(~array_of_objects, F.lit("not_array"))
