@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,25 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 LENIENT = {**STRICT, "allowUnquotedControlChars": "true"}
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def single_json_value(text: Column, allow_control_chars: bool) -> Column:
     options = LENIENT if allow_control_chars else STRICT
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
     # A closing bracket too many ends the list early, but breaks an object.
     field = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "map<string,string>", options)
-    single = (F.size(wrapped) == 1) & field.isNotNull()
     is_string = F.regexp_like(text, F.lit(r'^\s*"'))
-    return F.when((F.trim(text) != "") & single, F.when(is_string, F.trim(text)).otherwise(F.get(wrapped, 0)))
+    single = bound(wrapped, lambda values: F.when(F.size(values) == 1, F.when(is_string, F.trim(text)).otherwise(F.get(values, 0))))
+    return F.when((F.trim(text) != "") & field.isNotNull(), single)
 
 
 def array_elements(value_text: Column) -> Column:
     """Elements of a normalised JSON array text (null when it is not an array, or holds JSON strings)."""
     kind = F.schema_of_variant(F.try_parse_json(value_text))
-    holds_text = F.coalesce(kind.startswith("ARRAY<STRING") | kind.startswith("ARRAY<VARIANT"), F.lit(False))
+    holds_text = F.coalesce(bound(kind, lambda k: k.startswith("ARRAY<STRING") | k.startswith("ARRAY<VARIANT")), F.lit(False))
     return F.when(value_text.startswith("[") & ~holds_text, F.from_json(value_text, "array<string>"))
 
 

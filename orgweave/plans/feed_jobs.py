@@ -151,8 +151,8 @@ FROM c
 LATE_BUCKET = 100_000
 
 
-def feed_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose producer time is earlier than that of some lower offset, and by how many whole seconds.
+def _with_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """topic, partition, offset, timestamp of every delivery, and lag_seconds of the late ones.
 
     The running maximum of earlier timestamps is computed in two levels so no
     window spans a whole topic partition: offsets are cut into buckets, each
@@ -174,9 +174,12 @@ def feed_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.greatest(F.max("timestamp").over(inside), F.col("carry")).alias("prev_max"),
     )
     lag = F.floor((F.unix_micros("prev_max") - F.unix_micros("timestamp")) / F.lit(1_000_000)).cast("bigint")
-    return with_prev.where(F.col("timestamp") < F.col("prev_max")).select(
-        *part, "offset", "timestamp", lag.alias("lag_seconds")
-    )
+    return with_prev.select(*part, "offset", "timestamp", F.when(F.col("timestamp") < F.col("prev_max"), lag).alias("lag_seconds"))
+
+
+def feed_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose producer time is earlier than that of some lower offset, and by how many whole seconds."""
+    return _with_lag(spark, data_dir).where("lag_seconds IS NOT NULL")
 
 
 FEED_LATE_MESSAGES_SQL = """
@@ -189,6 +192,30 @@ FROM w WHERE "timestamp" < prev_max
 """
 
 
+def feed_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day of message time: deliveries, late ones, and how late those were at most and in 95% of cases."""
+    return _with_lag(spark, data_dir).groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+        F.count("*").alias("messages"),
+        F.count("lag_seconds").alias("late"),
+        F.max("lag_seconds").alias("max_lag_seconds"),
+        F.expr("CAST(percentile_disc(0.95) WITHIN GROUP (ORDER BY lag_seconds) AS BIGINT)").alias("p95_lag_seconds"),
+    )
+
+
+FEED_LAG_BY_TOPIC_SQL = f"""
+WITH lags AS (SELECT topic, "partition", "offset", lag_seconds FROM ({FEED_LATE_MESSAGES_SQL})),
+d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM feed_messages),
+rows AS (
+  SELECT d.topic, CAST(d."timestamp" AS DATE) AS day, l.lag_seconds,
+         row_number() OVER (PARTITION BY d.topic, CAST(d."timestamp" AS DATE) ORDER BY l.lag_seconds NULLS LAST) AS nth,
+         count(l.lag_seconds) OVER (PARTITION BY d.topic, CAST(d."timestamp" AS DATE)) AS late
+  FROM d LEFT JOIN lags l USING (topic, "partition", "offset"))
+SELECT topic, day, count(*) AS messages, count(lag_seconds) AS late, max(lag_seconds) AS max_lag_seconds,
+       min(lag_seconds) FILTER (WHERE nth * 100 >= late * 95) AS p95_lag_seconds
+FROM rows GROUP BY topic, day
+"""
+
+
 def patch_acquisitions_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisition pairs from the landing records, patched on their composite key by the acq_companies topic.
 

@@ -30,27 +30,32 @@ def decode_messages(messages: DataFrame, topics: tuple[str, ...] = KNOWN_TOPICS)
     """Adds elements (array of JSON text), valid (one JSON array of objects) and reason (null unless set aside)."""
     text = F.col("value").cast("string")
     value = F.when(F.is_valid_utf8(text), J.single_json_value(text, allow_control_chars=True))
-    elements = J.array_elements(value)
-    array_of_objects = elements.isNotNull() & J.all_objects(elements)
-    reason = (
-        F.when(~F.col("topic").isin(*topics) | F.col("topic").isNull(), F.lit("unknown_topic"))
-        .when(F.col("value").isNull(), F.lit("null_value"))
-        .when(value.isNull(), F.lit("not_json"))
-        .when(~array_of_objects, F.lit("not_array"))
-    )
-    return messages.select(
-        *messages.columns,
-        F.when(array_of_objects, elements).alias("elements"),
-        F.coalesce(array_of_objects, F.lit(False)).alias("valid"),
-        reason.alias("reason"),
-    )
+
+    def verdict(value: Column, elements: Column, objects: Column) -> Column:
+        reason = (
+            F.when(~F.col("topic").isin(*topics) | F.col("topic").isNull(), F.lit("unknown_topic"))
+            .when(F.col("value").isNull(), F.lit("null_value"))
+            .when(value.isNull(), F.lit("not_json"))
+            .when(~objects, F.lit("not_array"))
+        )
+        return F.struct(F.when(objects, elements).alias("elements"), objects.alias("valid"), reason.alias("reason"))
+
+    def judged(value: Column) -> Column:
+        return J.bound(
+            J.array_elements(value),
+            lambda elements: J.bound(F.coalesce(J.all_objects(elements), F.lit(False)), lambda objects: verdict(value, elements, objects)),
+        )
+
+    # A generated row, unlike a projected one, is not worked out again for filters on it.
+    return messages.select(*messages.columns, F.inline(F.array(J.bound(value, judged))))
 
 
 def message_records(decoded: DataFrame) -> DataFrame:
     """topic, partition, offset, timestamp, pos, record (JSON text), v (VARIANT) per element of valid messages."""
-    return decoded.where("valid").select(
-        "topic", "partition", "offset", "timestamp", F.posexplode("elements").alias("pos", "record")
-    ).withColumn("v", J.parsed(F.col("record")))
+    parsed = F.transform("elements", lambda record: F.struct(record.alias("record"), J.parsed(record).alias("v")))
+    return decoded.select("topic", "partition", "offset", "timestamp", F.posexplode(parsed).alias("pos", "element")).select(
+        "topic", "partition", "offset", "timestamp", "pos", "element.record", "element.v"
+    )
 
 
 def typed_changes(records: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -50,24 +50,31 @@ def entity_changes(messages: DataFrame, spec: EntitySpec) -> tuple[DataFrame, Da
     return last_change(changes, list(spec.keys), values), set_aside(decoded, changes)
 
 
-def run_entity_stream(stream: DataFrame, spec: EntitySpec, write: Writer, checkpoint_dir: str) -> None:
-    """Hands the changes of all messages that are there to ``write``, batch by batch, then stops.
+def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Hands all that is there to ``apply``, batch by batch, then stops.
 
-    ``stream`` has the feed's columns, from whatever source.  Offsets are kept in ``checkpoint_dir``: another run with
-    the same folder goes on where this one ended.
+    Offsets are kept in ``checkpoint_dir``: another run with the same folder goes on where this one ended.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def held(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write(*entity_changes(batch, spec), batch_id)
+            apply(batch, batch_id)
         finally:
             batch.unpersist()
 
-    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query = stream.writeStream.foreachBatch(held).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def run_entity_stream(stream: DataFrame, spec: EntitySpec, write: Writer, checkpoint_dir: str) -> None:
+    """Hands the entity's changes to ``write``, batch by batch, until all messages that are there have been read.
+
+    ``stream`` has the feed's columns, from whatever source.
+    """
+    run_batches(stream, lambda batch, batch_id: write(*entity_changes(batch, spec), batch_id), checkpoint_dir)
+
+
 def table_writer(table: ChangeTable) -> Writer:
     """Stores each batch as one version of changes, with what was set aside beside it."""
     return lambda changes, rejected, batch_id: table.append(changes, batch_id + 1, set_aside=rejected)

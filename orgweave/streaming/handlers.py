@@ -227,45 +227,3 @@ def stats_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, ba
     out["feed_stats"] = counts
     out["counted"] = state["counted"].unionByName(fresh.select(*DELIVERY))
     return out
-
-
-# ---------------------------------------------------------------- orphans
-
-
-ORDER_TYPE = "struct<timestamp:timestamp,topic:string,offset:bigint,pos:int>"
-
-
-def orphan_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> dict[str, DataFrame]:
-    """Hold acquisitions and jobs of companies without a landing record, and when these companies arrive.
-
-    State: ``landed`` (company_id of the landing records), ``arrivals``
-    (company_id and its first place in the feed) and ``waiting`` (kind, src, dst,
-    company_id and the first place of such a record).  Both places are
-    minima, so the batches may come in any order and more than once.
-    """
-    records = message_records(decode_messages(deliveries(batch)))
-    place = F.struct("timestamp", "topic", "offset", "pos")
-    arrivals = typed_changes(records, COMPANIES).where("applicable").select("company_id", place.alias("arrival"))
-    acquisitions = typed_changes(records, ACQUISITIONS).where("applicable").select(
-        F.lit("acquisition").alias("kind"), F.col("parent_company_id").alias("src"), F.col("acquired_company_id").alias("dst"),
-        F.col("parent_company_id").alias("company_id"), place.alias("first"),
-    )
-    jobs = typed_changes(records, PERSONS).where("applicable").select(
-        F.lit("employment").alias("kind"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"), "company_id", place.alias("first")
-    )
-    waiting = acquisitions.unionByName(jobs).groupBy("kind", "src", "dst", "company_id").agg(F.min("first").alias("first"))
-    landed = state["landed"]
-    return {
-        "landed": landed,
-        "arrivals": state["arrivals"].unionByName(arrivals.join(landed, "company_id", "left_anti"))
-        .groupBy("company_id").agg(F.min("arrival").alias("arrival")),
-        "waiting": state["waiting"].unionByName(waiting.join(landed, "company_id", "left_anti"))
-        .groupBy("kind", "src", "dst", "company_id").agg(F.min("first").alias("first")),
-    }
-
-
-def linked_orphans(arrivals: DataFrame, waiting: DataFrame) -> DataFrame:
-    """Records that came before their company did, with the time of each."""
-    return waiting.join(arrivals, "company_id").where(F.col("first") < F.col("arrival")).select(
-        "kind", "src", "dst", F.col("first.timestamp").alias("first_at"), F.col("arrival.timestamp").alias("linked_at")
-    )

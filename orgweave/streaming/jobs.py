@@ -22,12 +22,9 @@ from orgweave.sources.entities import COMPANIES
 from orgweave.sources.feed import decode_messages
 from orgweave.sources.tables import load_tables
 from orgweave.streaming.handlers import (
-    ORDER_TYPE,
     company_batch,
     derive_edges,
     graph_batch_handler,
-    linked_orphans,
-    orphan_batch,
     seed_graph,
     seed_organizations,
     stats_batch,
@@ -130,29 +127,6 @@ def graph_change_stream(
     return store.read("edges").select("type", "src", "dst")
 
 
-def stream_orphan_relink(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    feed_dir: str | None = None,
-    file_glob: str = "feed_messages.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Acquisitions and jobs that arrived in the feed before their company, linked once it arrives."""
-    store = _store(spark, store_dir, "orphans")
-    t = load_tables(spark, data_dir)
-    _seed(
-        store,
-        {
-            "landed": t.companies.where(F.col("company_id").isNotNull()).select("company_id").distinct(),
-            "arrivals": spark.createDataFrame([], f"company_id bigint, arrival {ORDER_TYPE}"),
-            "waiting": spark.createDataFrame([], f"kind string, src bigint, dst bigint, company_id bigint, first {ORDER_TYPE}"),
-        },
-    )
-    run_stream(spark, read_feed_stream(spark, feed_dir or data_dir, file_glob, max_files_per_trigger), store, orphan_batch)
-    return linked_orphans(store.read("arrivals"), store.read("waiting"))
-
-
 def feed_hourly_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Deliveries, valid messages and records per topic per hour of message time, over the feed as a stream.
 

@@ -12,6 +12,7 @@ CASES = [
     (j.quarantine_messages, j.QUARANTINE_MESSAGES_SQL),
     (j.route_topics, j.ROUTE_TOPICS_SQL),
     (j.feed_late_messages, j.FEED_LATE_MESSAGES_SQL),
+    (j.feed_lag_by_topic, j.FEED_LAG_BY_TOPIC_SQL),
     (j.patch_acquisitions_from_feed, j.PATCH_ACQUISITIONS_FROM_FEED_SQL),
     (j.organization_history, j.ORGANIZATION_HISTORY_SQL),
 ]

@@ -14,6 +14,8 @@ CASES = [
     (j.related_company_groups, j.RELATED_COMPANY_GROUPS_SQL),
     (j.related_companies, j.RELATED_COMPANIES_SQL),
     (j.acquirers_of, j.ACQUIRERS_OF_SQL),
+    (j.related_companies_by_group, j.RELATED_COMPANIES_BY_GROUP_SQL),
+    (j.staff_after_mergers, j.STAFF_AFTER_MERGERS_SQL),
     (j.graph_integrity_report, j.GRAPH_INTEGRITY_REPORT_SQL),
 ]
 

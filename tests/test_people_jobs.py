@@ -16,7 +16,6 @@ CASES = [
     (j.career_paths, j.CAREER_PATHS_SQL),
     (j.talent_flows, j.TALENT_FLOWS_SQL),
     (j.top_employers, j.TOP_EMPLOYERS_SQL),
-    (j.edges_as_of_advance, j.EDGES_AS_OF_ADVANCE_SQL),
 ]
 
 
@@ -32,14 +31,3 @@ def test_alumni_at_given_pairs(spark, sf_dir):
     pairs = [(r.former_id, r.current_id) for r in everyone]
     chosen = j.alumni_at(spark, sf_dir, pairs).collect()
     assert {(r.former_id, r.current_id) for r in chosen} == set(pairs)
-
-
-def test_advance_edges_matches_rebuild(spark, sf_dir):
-    from orgweave.operators.edges import graph_edges
-    from orgweave.sources.tables import load_tables
-
-    t = load_tables(spark, sf_dir)
-    before = graph_edges(t.companies, t.acquisitions, t.employments, j.DEFAULT_FROM).where("type <> 'ACQUIRED'")
-    after = graph_edges(t.companies, t.acquisitions, t.employments, j.DEFAULT_TO).where("type <> 'ACQUIRED'")
-    advanced = j.advance_edges(before, j.edges_as_of_advance(spark, sf_dir))
-    assert sorted(advanced.collect()) == sorted(after.collect())

@@ -1,11 +1,15 @@
 """Streaming jobs: each must end where the batch computation over landing rows and the feed ends."""
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
+from orgweave.sources.tables import SCHEMAS
 from orgweave.streaming import jobs as j
+from orgweave.streaming.orphans import WaitingList, stream_orphan_relink
 from tests.oracle import assert_same
 
 
@@ -13,7 +17,7 @@ from tests.oracle import assert_same
     "job,sql",
     [
         (j.graph_change_stream, j.GRAPH_CHANGE_STREAM_SQL),
-        (j.stream_orphan_relink, j.STREAM_ORPHAN_RELINK_SQL),
+        (stream_orphan_relink, j.STREAM_ORPHAN_RELINK_SQL),
         (j.stream_drain_available, j.STREAM_DRAIN_AVAILABLE_SQL),
         (j.feed_hourly_volume, j.FEED_HOURLY_VOLUME_SQL),
     ],
@@ -71,7 +75,7 @@ def test_restarts_equal_one_run(spark, sf_dir, tmp_path):
 
 @pytest.mark.parametrize("newest_first", [False, True])
 @pytest.mark.parametrize(
-    "job,sql", [(j.graph_change_stream, j.GRAPH_CHANGE_STREAM_SQL), (j.stream_orphan_relink, j.STREAM_ORPHAN_RELINK_SQL)], ids=["graph", "orphans"]
+    "job,sql", [(j.graph_change_stream, j.GRAPH_CHANGE_STREAM_SQL), (stream_orphan_relink, j.STREAM_ORPHAN_RELINK_SQL)], ids=["graph", "orphans"]
 )
 def test_file_order_does_not_matter(spark, odd_dir, tmp_path, job, sql, newest_first):
     feed = str(tmp_path / "feed")
@@ -85,3 +89,25 @@ def test_company_stream_takes_files_newest_first(spark, sf_dir, tmp_path):
     _stage_feed(sf_dir, feed, 3, newest_first=True)
     store = j.run_company_stream(spark, sf_dir, feed, str(tmp_path / "store"), "feed_*.parquet", 1)
     assert_same(store.read("organizations").select("company_id", "company_name", "headcount"), sf_dir, j.COMPANY_CHANGE_STREAM_SQL)
+
+
+def test_rows_leave_the_list_with_the_batch_that_brings_their_company(spark, tmp_path):
+    """Made up for the test: two jobs and an acquisition wait for company 7, which arrives in the second batch."""
+    known = spark.createDataFrame([(1,)], "company_id long")
+    waiting = WaitingList(spark, str(tmp_path), known)
+
+    def message(topic, offset, *records):
+        return topic, 0, offset, dt.datetime(2024, 7, 1, 0, offset), json.dumps(records).encode()
+
+    def apply(number, *messages):
+        waiting.apply(spark.createDataFrame(messages, SCHEMAS["feed_messages"]), number)
+        return sorted((r.src, r.dst) for r in waiting.waiting().collect()), sorted((r.src, r.dst) for r in waiting.linked().collect())
+
+    first = message("persons", 1, {"person_id": 5, "company_id": 7}, {"person_id": 6, "company_id": 8}, {"person_id": 6, "company_id": 1})
+    assert apply(0, first, message("acq_companies", 2, {"parent_company_id": 7, "acquired_company_id": 1})) == ([(5, 7), (6, 8), (7, 1)], [])
+    arrival = message("companies", 5, {"company_id": 7})
+    assert apply(1, arrival, message("persons", 6, {"person_id": 9, "company_id": 7})) == ([(6, 8)], [(5, 7), (7, 1)])
+    assert apply(1, arrival) == ([(6, 8)], [(5, 7), (7, 1)])
+    # A late message shows that the company had arrived before the acquisition.
+    late = ("companies", 0, 0, dt.datetime(2024, 7, 1, 0, 1, 30), b'[{"company_id": 7}]')
+    assert apply(2, late) == ([(6, 8)], [(5, 7)])
