@@ -5,7 +5,8 @@ bucket that its own content names: of all 16-byte pieces in a window of ``min_by
 lowest hash, its anchor, decides.  Neighbouring windows mostly agree and form one stretch, and equal windows always
 belong to the same bucket, wherever they stand.
 
-1. Texts are packed into blocks.  Each block sends the hashes of its anchors, and learns which of them other documents hold too.
+1. Texts are packed into blocks.  Each block sends the hashes of its anchors with their counts, and learns which of them
+   other documents hold too.
 2. Only stretches with such an anchor are sent to their buckets.  Those that recur within a
    block are settled there, so that a passage which very many documents share leaves each block once.
 3. In a bucket, every place becomes a suffix, and suffixes are sorted.  Of those that agree with a suffix in
@@ -13,7 +14,8 @@ belong to the same bucket, wherever they stand.
    are found by following links to ever smaller documents, as for a longest-previous-factor array.
    If there is one, the suffix starts with a repeated passage.
 
-Buckets that are too large for a task, because many different texts surround a frequent anchor, are dealt again window by window.
+An anchor that stands in too many different surroundings for one bucket is crowded: its windows are sent one by one, each to a
+bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -36,18 +38,32 @@ ANCHOR_BYTES = 16
 BUCKET_BYTES = 8 << 20
 
 _LAST = 2**63 - 1
-_SETTLED = -1
-_DEALT = "bucket long, piece long, doc array<long>, text array<int>, start array<int>, size array<int>, code array<int>, data binary"
+_DEALT = "bucket long, piece long, n int, places binary, bytes int, data binary"
 
 
 def _packed(data: np.ndarray) -> bytes:
-    return pa.compress(pa.py_buffer(np.ascontiguousarray(data)), "zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(pa.py_buffer(np.ascontiguousarray(data)), asbytes=True)
 
 
 def _unpacked(data: pa.Scalar, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data.as_buffer(), size, "zstd"), np.uint8) if size else np.zeros(0, np.uint8)
 
 
+_PLACES = {"doc": np.int64, "text": np.int32, "start": np.int32, "size": np.int32, "code": np.int32}
+
+
+def _packed_places(columns: Iterable[np.ndarray]) -> bytes:
+    """Where stretches stand.  Bytes of the same rank come together, as most of them are alike."""
+    columns = [column.astype(kind) for column, kind in zip(columns, _PLACES.values())]
+    return _packed(np.concatenate([column.view(np.uint8).reshape(len(column), -1).T.ravel() for column in columns]))
+
+
+def _unpacked_places(packed: pa.Scalar, n: int) -> dict[str, np.ndarray]:
+    planes = _unpacked(packed, n * sum(np.dtype(kind).itemsize for kind in _PLACES.values())).reshape(-1, n)
+    cuts = np.cumsum([np.dtype(kind).itemsize for kind in _PLACES.values()])[:-1]
+    return {name: np.ascontiguousarray(part.T).view(kind).ravel() for (name, kind), part in zip(_PLACES.items(), np.split(planes, cuts))}
+
+
 def _list(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return batch.column(name)[row].values.to_numpy()
 
@@ -138,25 +154,23 @@ def _settled(found: Stretches, doc: np.ndarray, min_bytes: int) -> np.ndarray:
     return first < doc
 
 
-def _deal(
-    piece: int, data: np.ndarray, found: Stretches, doc: np.ndarray, text: np.ndarray, start: np.ndarray, min_bytes: int, bucket: np.ndarray
-) -> pa.RecordBatch:
-    """One row per bucket with its stretches; the bucket _SETTLED takes those known to be repeated, without their bytes."""
-    bucket = np.where(_settled(found, doc, min_bytes), _SETTLED, bucket)
+def _deal(piece: int, data: np.ndarray, found: Stretches, doc: np.ndarray, start: np.ndarray, min_bytes: int, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its stretches.  Those known to be repeated go to a bucket of the piece's own, without their bytes."""
+    settled = _settled(found, doc, min_bytes)
+    bucket = np.where(settled, -1 - piece, bucket)
     order = np.argsort(bucket, kind="stable")
     starts = _group_starts(bucket[order])
-    cuts = np.r_[starts, len(order)]
-    blobs = []
-    for first, last in zip(cuts, cuts[1:]):
-        if bucket[order[first]] == _SETTLED:
-            blobs.append(b"")
-            continue
-        run, nth = ragged(found.size[order[first:last]])
-        blobs.append(_packed(data[found.opens[order[first:last]][run] + nth]))
+    places, blobs, sizes = [], [], []
+    for first, last in zip(starts, np.r_[starts[1:], len(order)]):
+        chosen = order[first:last]
+        places.append(_packed_places([doc[chosen], found.text[chosen], start[chosen], found.size[chosen], _code(found.anchor[chosen])]))
+        run, nth = ragged(found.size[chosen] * ~settled[chosen])
+        blobs.append(_packed(data[found.opens[chosen][run] + nth]))
+        sizes.append(len(run))
     columns = {
-        "bucket": pa.array(bucket[order][starts]), "piece": pa.array(np.full(len(starts), piece)), "doc": _lists(doc[order], cuts),
-        "text": _lists(text[order].astype(np.int32), cuts), "start": _lists(start[order].astype(np.int32), cuts),
-        "size": _lists(found.size[order].astype(np.int32), cuts), "code": _lists(_code(found.anchor)[order], cuts), "data": pa.array(blobs, pa.binary()),
+        "bucket": pa.array(bucket[order][starts]), "piece": pa.array(np.full(len(starts), piece)),
+        "n": pa.array(np.diff(np.r_[starts, len(order)]).astype(np.int32)), "places": pa.array(places, pa.binary()),
+        "bytes": pa.array(sizes, pa.int32()), "data": pa.array(blobs, pa.binary()),
     }
     return pa.RecordBatch.from_pydict(columns)
 
@@ -179,20 +193,26 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, row, _unpacked(batch.column("data")[row], int(bounds[-1])), bounds
 
 
-def _common(table: pa.Table) -> pa.Table:
-    """Of a bucket's anchors, each piece's share of those that two documents hold."""
-    codes = table.column("code").combine_chunks()
-    piece = np.repeat(table.column("piece").to_numpy(), codes.value_lengths().to_numpy())
-    codes = codes.flatten().to_numpy()
-    order = np.lexsort((piece, codes))
-    starts = _group_starts(codes[order])
-    sizes = np.diff(np.r_[starts, len(order)])
-    chosen = order[np.repeat(sizes > 1, sizes)]
-    chosen = chosen[np.lexsort((codes[chosen], piece[chosen]))]
-    firsts = _group_starts(piece[chosen])
-    bucket = table.column("bucket")[0].as_py() if table.num_rows else 0
-    keys = codes[chosen].astype(np.int64) + (bucket << 31)
-    return pa.table({"piece": piece[chosen][firsts], "common": _lists(keys, np.r_[firsts, len(chosen)])})
+def _common(min_bytes: int):
+    """Tells each piece which of a bucket's anchors two documents hold; those of crowded anchors come inverted."""
+
+    def common(table: pa.Table) -> pa.Table:
+        codes = table.column("code").combine_chunks()
+        piece = np.repeat(table.column("piece").to_numpy(), codes.value_lengths().to_numpy())
+        codes, counts = codes.flatten().to_numpy(), table.column("count").combine_chunks().flatten().to_numpy()
+        order = np.argsort(codes, kind="stable")
+        starts = _group_starts(codes[order])
+        sizes = np.diff(np.r_[starts, len(order)])
+        several = (sizes > 1) | (np.minimum.reduceat(counts[order], starts) < 0)
+        crowded = np.add.reduceat(np.abs(counts[order], dtype=np.int64), starts) * min_bytes > BUCKET_BYTES
+        keys = codes[order].astype(np.int64) + (table.column("bucket")[0].as_py() << 31)
+        keys = np.where(np.repeat(crowded, sizes), ~keys, keys)[np.repeat(several, sizes)]
+        piece = piece[order][np.repeat(several, sizes)]
+        order = np.argsort(piece, kind="stable")
+        firsts = _group_starts(piece[order])
+        return pa.table({"piece": piece[order][firsts], "common": _lists(keys[order], np.r_[firsts, len(order)])})
+
+    return common
 
 
 def _smaller_before(docs: np.ndarray, tied: np.ndarray) -> np.ndarray:
@@ -228,10 +248,12 @@ def starts_repeated(words: np.ndarray, places: np.ndarray, docs: np.ndarray, min
 
 def _search(min_bytes: int):
     def search(table: pa.Table) -> pa.Table:
-        lists = {name: table.column(name).combine_chunks() for name in ("doc", "text", "start", "size", "code")}
-        piece = np.repeat(table.column("piece").to_numpy(), lists["doc"].value_lengths().to_numpy())
-        doc, text, start, size, code = (column.flatten().to_numpy() for column in lists.values())
-        data = np.concatenate([_unpacked(blob, int(sizes.values.to_numpy().sum())) for blob, sizes in zip(table.column("data"), lists["size"])])
+        rows = [_unpacked_places(places, n.as_py()) for places, n in zip(table.column("places"), table.column("n"))]
+        doc, text, start, size, code = (np.concatenate([row[name] for row in rows]) for name in _PLACES)
+        piece = np.repeat(table.column("piece").to_numpy(), table.column("n").to_numpy())
+        if table.column("bucket")[0].as_py() < 0:
+            return pa.table({"piece": piece, "text": text, "start": start, "end": start + size})
+        data = np.concatenate([_unpacked(blob, length.as_py()) for blob, length in zip(table.column("data"), table.column("bytes"))])
         bounds = np.cumsum(size, dtype=np.int64) - size
         # An anchor that one document alone holds can't mark a repeated passage.
         order = np.argsort(code, kind="stable")
@@ -284,51 +306,40 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int) -> DataFrame:
         for batch, row, data, bounds in _unpack(batches):
             found = stretches(data, bounds, min_bytes, anchor_bytes)
             bucket, code, doc = (found.anchor % np.uint64(buckets)).astype(np.int64), _code(found.anchor), _list(batch, "doc", row)[found.text]
-            order = np.lexsort((doc, code, bucket))
-            bucket, code, doc = bucket[order], code[order], doc[order]
-            new_anchor = np.r_[True, (bucket[1:] != bucket[:-1]) | (code[1:] != code[:-1])][: len(order)]
-            new_doc = new_anchor | np.r_[True, doc[1:] != doc[:-1]][: len(order)]
-            # An anchor is sent twice if two documents of the block hold it, and never more often.
-            nth = np.cumsum(new_doc) - np.repeat(np.cumsum(new_doc)[new_anchor], np.diff(np.r_[np.flatnonzero(new_anchor), len(order)]))
-            sent = new_doc & (nth < 2)
-            bucket, code = bucket[sent], code[sent]
-            starts = _group_starts(bucket)
-            piece = np.full(len(starts), batch.column("piece")[row].as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(piece), _lists(code, np.r_[starts, len(code)])], names=["bucket", "piece", "code"])
+            order = np.argsort((bucket << 31) + code, kind="stable")
+            anchors = _group_starts(((bucket << 31) + code)[order])
+            if len(anchors):
+                # The count is negative if several documents of the piece hold the anchor.
+                count = np.diff(np.r_[anchors, len(order)]).astype(np.int32)
+                count[np.minimum.reduceat(doc[order], anchors) != np.maximum.reduceat(doc[order], anchors)] *= -1
+                bucket, code = bucket[order][anchors], code[order][anchors]
+                starts = _group_starts(bucket)
+                cuts, piece = np.r_[starts, len(code)], np.full(len(starts), batch.column("piece")[row].as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket[starts]), pa.array(piece), _lists(code, cuts), _lists(count, cuts)], names=["bucket", "piece", "code", "count"]
+                )
 
     def deal_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, data, bounds in _unpack(batches):
             found = stretches(data, bounds, min_bytes, anchor_bytes)
             bucket = (found.anchor % np.uint64(buckets)).astype(np.int64)
-            common = np.isin(_code(found.anchor) + (bucket << 31), _list(batch, "common", row))
-            found = Stretches(found.words, *(column[common] for column in (found.opens, found.size, found.text, found.anchor)))
-            doc, start = _list(batch, "doc", row)[found.text], found.opens - bounds[found.text]
-            yield _deal(batch.column("piece")[row].as_py(), data, found, doc, found.text, start, min_bytes, bucket[common])
-
-    anchors = pieces.mapInArrow(send_anchors, "bucket long, piece long, code array<int>")
-    common = anchors.groupBy("bucket").applyInArrow(_common, "piece long, common array<long>")
+            keys, common = _code(found.anchor) + (bucket << 31), _list(batch, "common", row)
+            together, crowded = np.flatnonzero(np.isin(keys, common)), np.flatnonzero(np.isin(~keys, common))
+            # Each window of a crowded anchor becomes a stretch with itself as the anchor.
+            run, nth = ragged(found.size[crowded] - min_bytes + 1)
+            opens = found.opens[crowded][run] + nth
+            anchor = np.r_[found.anchor[together], _hashes(found.words, opens, min_bytes)]
+            text = np.r_[found.text[together], found.text[crowded][run]]
+            opens, size = np.r_[found.opens[together], opens], np.r_[found.size[together], np.full(len(opens), min_bytes)]
+            sent = Stretches(found.words, opens, size, text, anchor)
+            doc, bucket = _list(batch, "doc", row)[text], (anchor % np.uint64(buckets)).astype(np.int64)
+            yield _deal(batch.column("piece")[row].as_py(), data, sent, doc, opens - bounds[text], min_bytes, bucket)
+
+    anchors = pieces.mapInArrow(send_anchors, "bucket long, piece long, code array<int>, count array<int>")
+    common = anchors.groupBy("bucket").applyInArrow(_common(min_bytes), "piece long, common array<long>")
     common = common.groupBy("piece").agg(F.flatten(F.collect_list("common")).alias("common"))
-    dealt = pieces.join(common, "piece").mapInArrow(deal_texts, _DEALT).checkpoint()
-
-    length = F.aggregate("size", F.lit(0).cast("long"), lambda total, size: total + size)
-    sizes = dealt.where(F.col("bucket") != _SETTLED).groupBy("bucket").agg(F.sum(length).alias("bytes"))
-    too_large = sizes.where(F.col("bytes") > 4 * BUCKET_BYTES).checkpoint()
-    crowded = (too_large.agg(F.sum("bytes")).first()[0] or 0) * min_bytes // BUCKET_BYTES + 1
-
-    def deal_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row, data, bounds in _unpack(batches):
-            found = stretches(data, bounds, min_bytes, min_bytes)
-            doc, text, start = (_list(batch, name, row)[found.text] for name in ("doc", "text", "start"))
-            bucket = buckets + (found.anchor % np.uint64(crowded)).astype(np.int64)
-            yield _deal(batch.column("piece")[row].as_py(), data, found, doc, text, start + found.opens - bounds[found.text], min_bytes, bucket)
-
-    if not too_large.isEmpty():
-        again = dealt.join(too_large, "bucket", "left_semi").mapInArrow(deal_windows, _DEALT).checkpoint()
-        dealt = dealt.join(too_large, "bucket", "left_anti").unionByName(again)
-    settled = dealt.where(F.col("bucket") == _SETTLED).select("piece", F.explode(F.arrays_zip("text", "start", "size")).alias("s"))
-    settled = settled.select("piece", "s.text", "s.start", (F.col("s.start") + F.col("s.size")).alias("end"))
-    found = dealt.where(F.col("bucket") != _SETTLED).groupBy("bucket").applyInArrow(_search(min_bytes), "piece long, text int, start int, end int")
-    return settled.unionByName(found)
+    dealt = pieces.join(common, "piece").mapInArrow(deal_texts, _DEALT)
+    return dealt.groupBy("bucket").applyInArrow(_search(min_bytes), "piece long, text int, start int, end int")
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:

@@ -44,10 +44,10 @@ ODD = [
 ]
 
 
-@pytest.mark.parametrize("bucket_bytes", [repeated_passages.BUCKET_BYTES, 2000])
+@pytest.mark.parametrize("bucket_bytes", [repeated_passages.BUCKET_BYTES, 90])
 @pytest.mark.parametrize("size", [8, 17, 50])
 def test_odd_rows(spark, monkeypatch, size, bucket_bytes):
-    """Small buckets are all too crowded, so that their windows are dealt again."""
+    """With small buckets every common anchor is crowded, so that its windows are sent one by one."""
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket_bytes)
     random = Random(size)
     words = [f"w{n:03}" for n in range(30)]
