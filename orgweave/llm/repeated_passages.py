@@ -255,19 +255,24 @@ def _search(min_bytes: int):
             return pa.table({"piece": piece, "text": text, "start": start, "end": start + size})
         data = np.concatenate([_unpacked(blob, length.as_py()) for blob, length in zip(table.column("data"), table.column("bytes"))])
         bounds = np.cumsum(size, dtype=np.int64) - size
+        words = _words(data)
+        # Most repeats are whole stretches; of equal ones, only the first document's is sorted.
+        whole = _settled(Stretches(words, bounds, size, text, code), doc, min_bytes)
         # An anchor that one document alone holds can't mark a repeated passage.
         order = np.argsort(code, kind="stable")
         firsts = _group_starts(code[order])
         several = np.minimum.reduceat(doc[order], firsts) != np.maximum.reduceat(doc[order], firsts)
         chosen = np.sort(order[np.repeat(several, np.diff(np.r_[firsts, len(order)]))])
+        chosen = chosen[~whole[chosen]]
         run, nth = ragged(size[chosen] - min_bytes + 1)
         stretch = chosen[run]
-        repeated = starts_repeated(_words(data), bounds[stretch] + nth, doc[stretch], min_bytes)
+        repeated = starts_repeated(words, bounds[stretch] + nth, doc[stretch], min_bytes)
         before = np.r_[False, repeated[:-1]][: len(nth)] & (nth > 0)
         after = np.r_[repeated[1:], False][: len(nth)] & np.r_[nth[1:] > 0, False][: len(nth)]
         opens, closes = np.flatnonzero(repeated & ~before), np.flatnonzero(repeated & ~after)
-        where = stretch[opens]
-        first, last = (start[where] + nth[opens]).astype(np.int32), (start[where] + nth[closes] + min_bytes).astype(np.int32)
+        where = np.r_[stretch[opens], np.flatnonzero(whole)]
+        first, last = np.r_[nth[opens], np.zeros(whole.sum(), int)], np.r_[nth[closes] + min_bytes, size[whole]]
+        first, last = (start[where] + first).astype(np.int32), (start[where] + last).astype(np.int32)
         return pa.table({"piece": piece[where], "text": text[where], "start": first, "end": last})
 
     return search
