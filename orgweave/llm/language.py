@@ -91,26 +91,27 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     symbols[letters] = np.arange(2, len(letters) + 2)
     symbols[128:][symbols[128:] == 0] = len(letters) + 2  # bytes of scripts no sample holds
     width = len(letters) + 3
+    # States are stored as their row's first cell, so that adding a symbol finds the next one.
+    cell = np.int32 if 2 * SAMPLE_BYTES * len(texts) * width < 2**31 else np.int64
     tables, roots, start = [], [], 0
     for text in texts.values():
         coded = symbols[np.frombuffer(text, np.uint8)]
         coded = coded[np.r_[True, (coded[1:] != _SPACE) | (coded[:-1] != _SPACE)]] if len(coded) else coded
         steps = suffix_automaton(coded.tolist())
-        first = np.full(width, start, np.int64)
+        first = np.full(width, start, cell)
         for symbol, target in steps[0].items():
-            first[symbol] = start + target
-        table = np.tile(~first, (len(steps), 1))
+            first[symbol] = start + target * width
+        table = np.empty((len(steps), width), cell)
+        table[:] = ~first
         for state, step in enumerate(steps):
-            table[state, list(step)] = [start + target for target in step.values()]
+            table[state, list(step)] = [start + target * width for target in step.values()]
         table[:, _PAD] = start
-        tables.append(table)
+        tables.append(table.ravel())
         roots.append(start)
-        start += len(steps)
-    step = np.concatenate(tables) if tables else np.zeros((0, width), np.int64)
-    # States are stored as their row's first cell, so that adding a symbol finds the next one.
-    step = np.where(step < 0, ~(~step * width), step * width).astype(np.int32 if start * width < 2**31 else np.int64)
+        start += table.size
+    step = np.concatenate(tables) if tables else np.zeros(0, cell)
     bits = np.log2([max(len(text), 2) for text in texts.values()]) if texts else np.zeros(0)
-    return LanguageModel(list(texts), symbols, step.ravel(), np.array(roots, step.dtype) * width, bits)
+    return LanguageModel(list(texts), symbols, step, np.array(roots, cell), bits)
 
 
 def count_phrases(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
