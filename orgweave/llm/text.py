@@ -47,8 +47,8 @@ def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
 
 
 def string_bytes(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all strings end to end, and each string's bounds in them; null counts as empty."""
-    array = array.cast(pa.large_string()).fill_null("")
+    """Bytes of all strings (as UTF-8) or binary values end to end, and each one's bounds in them; null counts as empty."""
+    array = array.cast(pa.large_binary()).fill_null(b"")
     bounds = np.frombuffer(array.buffers()[1], np.int64)[array.offset : array.offset + len(array) + 1]
     data = np.frombuffer(array.buffers()[2] or b"", np.uint8)
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
