@@ -252,8 +252,7 @@ def build_graph_tables(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     is_ended = ended(as_of)
     last_touch = F.coalesce("updated", "created")
     person_edges = (
-        stints.join(known, "company_id", "left_semi")
-        .groupBy("person_id", "company_id")
+        stints.groupBy("person_id", "company_id")
         .agg(
             F.bool_or(~is_ended).alias("has_open"),
             F.bool_or(is_ended).alias("has_ended"),
@@ -261,6 +260,7 @@ def build_graph_tables(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
             F.max(last_touch).alias("_touched"),
         )
         .withColumn("updated", F.when(F.col("_touched") > F.col("created"), F.col("_touched")))
+        .join(known, "company_id", "left_semi")
     )
     works = person_edges.where("has_open").select(
         F.lit(WORKS_AT).alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"), "created", "updated"

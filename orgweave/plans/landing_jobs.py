@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.functions.dates import is_bad_date, parse_job_date
+from orgweave.operators.sequence import with_row_number
 from orgweave.session import run_dir
 from orgweave.sources.entities import ACQUISITIONS, BY_FOLDER, COMPANIES, ENTITIES, PERSONS
 from orgweave.sources.landing import classified_files, file_elements, landing_report, ok_elements, typed_records
@@ -204,20 +205,16 @@ def publish_landing_files(
     broker's shape, to files under ``out_dir`` (a fresh folder under the shared
     folder by default); return path, chunk, topic and value as written.
 
-    Messages are written sorted by (modified, path, chunk), the order in which
-    the files landed, and carry that order in ``timestamp`` and ``chunk``.
+    Messages are numbered and written in the order of (modified, path, chunk), in which the files landed.
+    The number is the message's ``offset``: it rises within each topic, with gaps where other topics' messages come between.
     """
     out_dir = out_dir or run_dir(spark, "publish-files")
-    messages = landing_file_messages(_files(spark, data_dir), chunk_size)
-    write_messages(
-        messages.select("path", "chunk", "topic", "value", F.col("modified").alias("timestamp")).orderBy(
-            "timestamp", "path", "chunk"
-        ),
-        out_dir,
-    )
+    messages = landing_file_messages(_files(spark, data_dir), chunk_size).withColumnRenamed("modified", "timestamp")
+    numbered = with_row_number(messages, ["timestamp", "path", "chunk"], "offset").withColumn("partition", F.lit(0))
+    write_messages(numbered.select("path", "chunk", "topic", "partition", "offset", "timestamp", "value").orderBy("offset"), out_dir)
     return spark.read.parquet(out_dir).select("path", "chunk", "topic", "value")
 
 
 def write_messages(messages: DataFrame, out_dir: str) -> None:
-    """Write messages in the broker's shape (topic, timestamp, value) plus their ordering columns to Parquet."""
+    """Write messages in the broker's shape (topic, partition, offset, timestamp, value) plus their ordering columns to Parquet."""
     messages.write.mode("errorifexists").parquet(out_dir)

@@ -51,3 +51,15 @@ def test_published_chunks_decode_to_file_elements(spark, request, folder):
     for path, chunks in decoded.items():
         flat = [rec for _, recs in sorted(chunks, key=lambda c: c[0]) for rec in recs]
         assert flat == [e for _, e in sorted(elements[path], key=lambda e: e[0])]
+
+
+def test_published_messages_have_the_shape_of_the_feed(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "messages")
+    j.publish_landing_files(spark, odd_dir, out)
+    written = spark.read.parquet(out)
+    feed = spark.read.parquet(f"{odd_dir}/feed_messages.parquet")
+    assert set(feed.dtypes) <= set(written.dtypes)
+    rows = written.orderBy("offset").collect()
+    assert [r.offset for r in rows] == list(range(len(rows)))
+    order = [(r.timestamp, r.path, r.chunk) for r in rows]
+    assert order == sorted(order)
