@@ -31,13 +31,6 @@ ACQUIRED = "ACQUIRED"
 WORKS_AT = "WORKS_AT"
 EX_EMPLOYEE_OF = "EX_EMPLOYEE_OF"
 
-# Endpoint labels of each edge type.
-EDGE_LABELS = {
-    ACQUIRED: ("Organization", "Subsidiary"),
-    WORKS_AT: ("Person", "Organization"),
-    EX_EMPLOYEE_OF: ("Person", "Organization"),
-}
-
 
 def acquired_edges(acquisitions: DataFrame, known: DataFrame) -> DataFrame:
     """src (parent), dst (acquired) for pairs whose parent is known."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions import json as J
-from orgweave.sources.entities import BY_FOLDER, ENTITIES, EntitySpec
+from orgweave.sources.entities import ENTITIES, EntitySpec
 
 KIND_PATTERN = r"landing/raw/([^/]+)/"
 
@@ -95,7 +95,3 @@ def typed_records(elements: DataFrame, spec: EntitySpec) -> DataFrame:
         F.col("modified").alias("loaded_at"),
         *[J.typed_field(F.col("v"), f, kind).alias(f) for f, kind in spec.fields],
     )
-
-
-def folder_spec(kind: str) -> EntitySpec:
-    return BY_FOLDER[kind]
