@@ -2,6 +2,7 @@
 
 import pytest
 
+from orgweave.operators import traversal
 from orgweave.operators.traversal import connected_components, cycle_members, follow_to_root, shortest_hops
 from orgweave.plans import ownership_jobs as j
 from tests.oracle import assert_same
@@ -69,3 +70,18 @@ def test_shortest_hops_ends_on_cycles(spark):
     starts = spark.createDataFrame([(1,)], "start_id bigint")
     got = {(r.node, r.hops) for r in shortest_hops(edges, starts).collect()}
     assert got == {(2, 1), (3, 1)}
+
+
+def test_walks_store_each_pair_once(spark, monkeypatch):
+    stored, cut = [], traversal._cut
+    monkeypatch.setattr(traversal, "_cut", lambda df: stored.append(cut(df)) or stored[-1])
+    edges = spark.createDataFrame([(n, n + 1) for n in range(6)], "src bigint, dst bigint")
+    found = shortest_hops(edges, edges.selectExpr("src AS start_id"), 3)
+    assert found.count() == 6 + 5 + 4
+    assert sum(df.count() for df in stored) == 6 + 6 + (6 + 5)  # links, starts, and what the first two of three rounds found
+
+
+def test_long_walks_find_everything(spark):
+    edges = spark.createDataFrame([(n, n + 1) for n in range(20)], "src bigint, dst bigint")
+    got = {(r.start_id, r.node, r.hops) for r in shortest_hops(edges, edges.selectExpr("src AS start_id")).collect()}
+    assert got == {(one, two, two - one) for one in range(20) for two in range(one + 1, 21)}
