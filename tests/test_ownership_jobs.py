@@ -85,3 +85,16 @@ def test_long_walks_find_everything(spark):
     edges = spark.createDataFrame([(n, n + 1) for n in range(20)], "src bigint, dst bigint")
     got = {(r.start_id, r.node, r.hops) for r in shortest_hops(edges, edges.selectExpr("src AS start_id")).collect()}
     assert got == {(one, two, two - one) for one in range(20) for two in range(one + 1, 21)}
+
+
+def test_components_are_not_broadcast(spark, monkeypatch, capsys):
+    def cut(df):
+        df.collect()
+        df.explain()
+        return df.checkpoint()
+
+    monkeypatch.setattr(traversal, "_cut", cut)
+    edges = spark.createDataFrame([(1, 2), (3, 2), (5, 4)], "src bigint, dst bigint")
+    assert connected_components(edges).count() == 5
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastHashJoin" not in plans
