@@ -43,7 +43,7 @@ class EdgeCalendar:
         edges = works.unionByName(former)
         is_past = F.coalesce(F.col("on") < as_date_literal(as_of), F.lit(False))
         coming = edges.where(~is_past & F.col("on").isNotNull()).withColumn("month", F.date_format("on", "yyyy-MM"))
-        coming.repartition("month").write.partitionBy("month").parquet(self.coming)
+        coming.hint("rebalance", "month").write.partitionBy("month").parquet(self.coming)
         self.table.seed(edges.where(is_past == F.col("holds")).select(*EDGE, F.lit(True).alias("holds"), F.lit(None).cast("date").alias("changed_on")))
 
     def advance(self, from_date: dt.date, to_date: dt.date) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from orgweave.operators import records
 from orgweave.plans import people_jobs as j
 from tests.oracle import assert_same
 
@@ -31,3 +32,9 @@ def test_alumni_at_given_pairs(spark, sf_dir):
     pairs = [(r.former_id, r.current_id) for r in everyone]
     chosen = j.alumni_at(spark, sf_dir, pairs).collect()
     assert {(r.former_id, r.current_id) for r in chosen} == set(pairs)
+
+
+def test_more_records_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", 10)
+    jobs = spark.range(1000).selectExpr("id AS person_id", "id % 7 AS company_id", "'2019-01-01' AS start_date")
+    assert records.stints(jobs, ()).rdd.getNumPartitions() == 101
