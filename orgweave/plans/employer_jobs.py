@@ -15,6 +15,7 @@ from orgweave.operators.records import (
     STATUS_FIELDS,
     as_date_literal,
     known_companies,
+    record_tasks,
     restrict_to_known,
     stints,
     valid_employments,
@@ -158,7 +159,9 @@ def employer_retention(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     reached = F.least(passed, F.coalesce(_anniversaries(F.col("end_date")), passed))
     jobs = stints(t.employments, STATUS_FIELDS).where("start_date IS NOT NULL AND coalesce(end_date >= start_date, true)")
     counted = jobs.groupBy("company_id", passed.alias("passed"), reached.alias("reached")).agg(F.count("*").alias("n")).where("passed > 0")
-    by_year = restrict_to_known(counted, known_companies(t.companies)).withColumn("years", F.explode(F.sequence(F.lit(1), "passed")))
+    # Dealt by company before years are listed, so that the longer list isn't sent.
+    dealt = restrict_to_known(counted, known_companies(t.companies)).repartition(record_tasks(t.employments), "company_id")
+    by_year = dealt.withColumn("years", F.explode(F.sequence(F.lit(1), "passed")))
     counts = by_year.groupBy("company_id", "years").agg(
         F.sum("n").alias("started"), F.sum(F.when(F.col("years") <= F.col("reached"), F.col("n")).otherwise(0)).alias("stayed")
     )
