@@ -15,6 +15,7 @@ from orgweave.operators.records import (
     STATUS_FIELDS,
     acquisition_pairs,
     company_latest,
+    dealt_by_person,
     ended,
     known_companies,
     person_company_status,
@@ -154,7 +155,7 @@ def node_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("properties"),
     )
     people = latest_by(
-        valid_employments(t.employments),
+        dealt_by_person(t.employments),
         ["person_id"],
         ["company_id", "employment_title", "start_date", "end_date"],
     ).select(

@@ -1,7 +1,10 @@
 """Company, node and integrity jobs against their expected-result SQL."""
 
+import datetime as dt
+
 import pytest
 
+from orgweave.operators import records
 from orgweave.plans import company_jobs as j
 from tests.oracle import assert_same, rows_of_spark, rows_of_sql
 
@@ -57,3 +60,9 @@ def test_approx_staff_counts_within_bounds(spark, request, folder):
             assert got[company] == exact
         else:
             assert abs(got[company] - exact) <= 0.05 * exact
+
+
+def test_people_are_dealt_by_number_of_records(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", 1000)
+    tasks = spark.read.parquet(f"{odd_dir}/employment_records.parquet").count() // 1000
+    assert j.all_nodes(spark, odd_dir).rdd.getNumPartitions() > tasks
