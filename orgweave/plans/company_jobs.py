@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgweave.functions.labels import company_label, normalised_name, person_label
-from orgweave.functions.order import latest_by
+from orgweave.functions.order import arrival_order, latest_by
 from orgweave.operators.records import (
     DEFAULT_AS_OF,
     STATUS_FIELDS,
@@ -209,19 +209,18 @@ FROM p WHERE rn = 1
 """
 
 
-def _labels(t) -> tuple[DataFrame, DataFrame]:
-    """(company_id, label) per known company and (person_id, label) per person."""
-    companies = company_latest(t.companies).select("company_id", company_label(F.col("company_name")).alias("label"))
-    people = latest_by(valid_employments(t.employments), ["person_id"], ["employment_title"]).select(
-        "person_id", person_label(F.col("person_id"), F.col("employment_title")).alias("label")
-    )
-    return companies, people
+def _company_labels(t) -> DataFrame:
+    """company_id and label of each known company."""
+    return company_latest(t.companies).select("company_id", company_label(F.col("company_name")).alias("label"))
 
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A display label per company and person node, made by one label function for both ends."""
-    companies, people = _labels(load_tables(spark, data_dir))
-    return companies.select(F.lit("company").alias("kind"), F.col("company_id").alias("id"), "label").unionByName(
+    t = load_tables(spark, data_dir)
+    people = latest_by(dealt_by_person(t.employments), ["person_id"], ["employment_title"]).select(
+        "person_id", person_label(F.col("person_id"), F.col("employment_title")).alias("label")
+    )
+    return _company_labels(t).select(F.lit("company").alias("kind"), F.col("company_id").alias("id"), "label").unionByName(
         people.select(F.lit("person").alias("kind"), F.col("person_id").alias("id"), "label")
     )
 
@@ -249,31 +248,34 @@ def undirected_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     vertex is a label, so companies sharing a label are one vertex.
     """
     t = load_tables(spark, data_dir)
-    companies, people = _labels(t)
+    companies = _company_labels(t)
     parent = companies.select(F.col("company_id").alias("parent_company_id"), F.col("label").alias("pl"))
     acquired = companies.select(F.col("company_id").alias("acquired_company_id"), F.col("label").alias("al"))
+    linked = F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != F.col("y"))
     acq = (
         t.acquisitions.select("parent_company_id", "acquired_company_id")
         .join(parent, "parent_company_id")
         .join(acquired, "acquired_company_id")
         .select(F.col("pl").alias("x"), F.col("al").alias("y"))
+        .where(linked)
     )
-    employer = companies.select("company_id", F.col("label").alias("cl"))
-    jobs = (
-        valid_employments(t.employments)
-        .select("person_id", "company_id")
+    # A person's label is found where their jobs are, so that labels travel once, to the employers.
+    newest_first = Window.partitionBy("person_id").orderBy(arrival_order().desc())
+    people = (
+        dealt_by_person(t.employments)
+        .select("person_id", "company_id", F.first("employment_title").over(newest_first).alias("title"))
         .distinct()
-        .join(employer, "company_id")
-        .join(people.select("person_id", F.col("label").alias("pl")), "person_id")
-        .select(F.col("pl").alias("x"), F.col("cl").alias("y"))
+        .select("person_id", "company_id", person_label(F.col("person_id"), F.col("title")).alias("x"))
     )
-    edges = (
-        acq.unionByName(jobs)
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != F.col("y")))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
-    ends = edges.select(F.col("a").alias("label")).unionByName(edges.select(F.col("b").alias("label"))).distinct()
+
+    def jobs(people: DataFrame) -> DataFrame:
+        return people.join(companies.select("company_id", F.col("label").alias("y")), "company_id").select("x", "y").where(linked)
+
+    edges = acq.unionByName(jobs(people)).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    # Of people's labels, which begin with the person's id, only those that a company may share count here.
+    alike = companies.select(F.regexp_extract("label", r"^(-?[0-9]+):", 1).try_cast("long").alias("person_id")).where("person_id IS NOT NULL")
+    ends = acq.select(F.explode(F.array("x", "y")).alias("label")).unionByName(jobs(people).select(F.col("y").alias("label")))
+    ends = ends.unionByName(jobs(people.join(alike, "person_id", "left_semi")).select(F.col("x").alias("label"))).distinct()
     lone = (
         companies.where(F.col("label").isNotNull())
         .select("label")

@@ -66,3 +66,28 @@ def test_people_are_dealt_by_number_of_records(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(records, "RECORDS_PER_TASK", 1000)
     tasks = spark.read.parquet(f"{odd_dir}/employment_records.parquet").count() // 1000
     assert j.all_nodes(spark, odd_dir).rdd.getNumPartitions() > tasks
+
+
+def test_companies_named_like_people(spark, odd_dir, tmp_path):
+    """A company that shares its label with a person is lone only if neither has a link.  All rows are made up."""
+    for name in ("acquisition_records", "feed_messages", "landing_files"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_dir}/{name}.parquet")
+    landed = dt.datetime(2024, 1, 1)
+    companies = [(-1, "7:Cook"), (-2, "8:Cook"), (-3, "9:Cook"), (-4, "Kitchen"), (-5, "10:Cook"), (-6, "99999999999999999999:Cook")]
+    jobs = [(-4, 7, "Cook"), (-99, 8, "Cook"), (-3, 9, "Cook"), (-4, 10, "Waiter")]
+    tables = {
+        "company_records": ([(*row, None, "made-up.json", n, landed) for n, row in enumerate(companies)], "company_id long, company_name string, headcount long"),
+        "employment_records": (
+            [(*row, None, None, "made-up.json", n, landed) for n, row in enumerate(jobs)],
+            "company_id long, person_id long, employment_title string, start_date string, end_date string",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        frame = spark.createDataFrame(rows, f"{schema}, source_file string, pos int, loaded_at timestamp")
+        frame.coalesce(1).write.parquet(str(tmp_path / "written" / name))
+        (part,) = (tmp_path / "written" / name).glob("*.parquet")
+        (tmp_path / f"{name}.parquet").symlink_to(part)
+    graph = j.undirected_graph(spark, str(tmp_path))
+    assert_same(graph, str(tmp_path), j.UNDIRECTED_GRAPH_SQL)
+    lone = {row.a for row in graph.where("b IS NULL").collect()}
+    assert lone == {"8:Cook", "9:Cook", "10:Cook", "99999999999999999999:Cook"}
