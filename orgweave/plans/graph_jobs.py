@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orgweave.functions.dates import is_bad_date, parse_job_date
 from orgweave.operators.edges import ACQUIRED, EX_EMPLOYEE_OF, WORKS_AT
 from orgweave.functions.order import latest_by
-from orgweave.operators.records import DEFAULT_AS_OF, company_latest, ended, valid_employments
+from orgweave.operators.records import DEFAULT_AS_OF, company_latest, dealt_by_person, ended
 from orgweave.operators.sequence import with_row_number
 from orgweave.operators.upsert import any_null, apply_file_batches, rejected_files
 from orgweave.plans.edge_jobs import edge_view
@@ -192,7 +192,7 @@ def graph_json_lines(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
         ["parent_company_id", "merged_into_parent_company"],
     ).select(_node_line("Subsidiary", "acquired_company_id", ["parent_company_id", "merged_into_parent_company"]))
     person_props = ["company_id", "employment_title", "start_date", "end_date"]
-    people = latest_by(valid_employments(t.employments), ["person_id"], person_props).select(
+    people = latest_by(dealt_by_person(t.employments), ["person_id"], person_props).select(
         _node_line("Person", "person_id", person_props)
     )
 
@@ -216,13 +216,13 @@ def graph_json_lines(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
 def export_graph_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Dump every node and edge as one JSON object per line, written as text files.
+    """Dump every node and edge as one JSON object per line, written as text files packed with gzip.
 
     Returns the lines read back from ``out_dir`` (a fresh folder under the
     shared folder by default).
     """
     out_dir = out_dir or run_dir(spark, "export")
-    graph_json_lines(spark, data_dir, as_of).write.mode("errorifexists").text(out_dir)
+    graph_json_lines(spark, data_dir, as_of).write.mode("errorifexists").text(out_dir, compression="gzip")
     return spark.read.text(out_dir).withColumnRenamed("value", "line")
 
 

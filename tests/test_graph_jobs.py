@@ -53,6 +53,11 @@ def test_export_lines_match_nodes_and_edges(spark, request, folder, tmp_path):
     assert edges == want_edges
 
 
+def test_exported_text_is_packed(spark, odd_dir, tmp_path):
+    files = j.export_graph_json(spark, odd_dir, str(tmp_path / "x")).inputFiles()
+    assert files and all(name.endswith(".txt.gz") for name in files)
+
+
 def test_seed_build_edges_and_rerun(spark, sf_dir, tmp_path):
     store = str(tmp_path / "store")
     first = j.seed_graph_build(spark, sf_dir, store)
