@@ -6,7 +6,10 @@ Everything is counted per person first, since a person holds a handful of jobs w
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,33 @@ AS_OF_SQL = DEFAULT_AS_OF.isoformat()
 DAMPING = 0.85
 TOLERANCE = 0.001
 
+# So many rounds of scores are combined into better ones.
+COMBINED_ROUNDS = 3
+
+# Flows that one task holds.
+FLOWS_PER_TASK = 1_000_000
+
+
+def _combined(companies: DataFrame) -> DataFrame:
+    """``companies`` with the mix of their latest scores that the next round would change least.
+
+    Changes of a round are linear in its scores, so those of a mix are known beforehand.  The latest scores stay if
+    no mix is better, so that rounds always come to an end.
+    """
+    scores = [F.col("scores")[i] for i in range(COMBINED_ROUNDS + 1)]
+    changes = [after - before for before, after in zip(scores, scores[1:])]
+    products = companies.agg(*(F.sum(one * two) for one in changes for two in changes)).first()
+    products = np.array(products, float).reshape(COMBINED_ROUNDS, COMBINED_ROUNDS)
+    products = products / np.trace(products) + 1e-12 * np.eye(COMBINED_ROUNDS)
+    shares = np.linalg.solve(products, np.ones(COMBINED_ROUNDS))
+    shares = [float(share) for share in shares / shares.sum()]
+
+    def mix(columns: list[Column]) -> Column:
+        return reduce(add, (share * column for share, column in zip(shares, columns)))
+
+    mixed, latest = companies.agg(F.sum(F.abs(mix(changes))), F.sum(F.abs(changes[-1]))).first()
+    return companies.withColumn("scores", F.array(mix(scores[1:]) if mixed < latest else scores[-1]))
+
 
 def rank_by_moves(flows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """company_id and score, where a company passes its score on along its outgoing ``flows`` (from_company_id, to_company_id, moves).
@@ -40,25 +70,35 @@ def rank_by_moves(flows: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     Rounds end once no score changes by more than ``tolerance`` times the share that every company gets anyway.
     What is still missing then is that change, passed on for ever, and the score itself is that
     share, passed on for ever; so every score is within ``tolerance`` of its final value, in proportion.
+
+    Flows are dealt and sorted by the company that people leave once, for all rounds; a round sends scores only.
     """
-    shared_dir(flows.sparkSession)
+    spark = flows.sparkSession
+    shared_dir(spark)
     flows = flows.select("from_company_id", "to_company_id", "moves").checkpoint()
     leaving = flows.groupBy(F.col("from_company_id").alias("company_id")).agg(F.sum("moves").alias("leaving"))
     companies = flows.select(F.col("from_company_id").alias("company_id")).union(flows.select("to_company_id")).distinct().join(leaving, "company_id", "left")
-    companies = companies.withColumn("score", F.lit(1.0)).checkpoint()
-    count = companies.count()
+    companies = companies.withColumn("scores", F.array(F.lit(1.0))).checkpoint()
+    count, rounds = companies.count(), 0
+    tasks = max(flows.count() // FLOWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    dealt = flows.repartition(tasks, "from_company_id").sortWithinPartitions("from_company_id").persist()
+    score = F.element_at("scores", -1)
     while count:
-        stuck = companies.where("leaving IS NULL").agg(F.sum("score")).first()[0] or 0.0
+        stuck = companies.where("leaving IS NULL").agg(F.sum(score)).first()[0] or 0.0
         base = 1 - DAMPING + DAMPING * stuck / count
-        passed = companies.where("leaving IS NOT NULL").select(F.col("company_id").alias("from_company_id"), (F.col("score") / F.col("leaving")).alias("share"))
-        received = flows.join(passed, "from_company_id").groupBy(F.col("to_company_id").alias("company_id")).agg(F.sum(F.col("share") * F.col("moves")).alias("received"))
-        companies = companies.join(received, "company_id", "left").select(
-            "company_id", "leaving", (F.lit(base) + DAMPING * F.coalesce("received", F.lit(0.0))).alias("score"), F.col("score").alias("before")
-        ).checkpoint()
-        if companies.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] <= tolerance * (1 - DAMPING):
+        passed = companies.where("leaving IS NOT NULL").select(F.col("company_id").alias("from_company_id"), (score / F.col("leaving")).alias("share"))
+        received = dealt.join(passed.hint("merge"), "from_company_id").groupBy(F.col("to_company_id").alias("company_id")).agg(
+            F.sum(F.col("share") * F.col("moves")).alias("received")
+        )
+        new = F.lit(base) + DAMPING * F.coalesce("received", F.lit(0.0))
+        companies = companies.join(received.hint("merge"), "company_id", "left").select("company_id", "leaving", F.concat("scores", F.array(new)).alias("scores")).checkpoint()
+        if companies.agg(F.max(F.abs(score - F.element_at("scores", -2)))).first()[0] <= tolerance * (1 - DAMPING):
             break
-        companies = companies.drop("before")
-    return companies.select("company_id", "score")
+        rounds += 1
+        if rounds % COMBINED_ROUNDS == 0:
+            companies = _combined(companies)
+    dealt.unpersist()
+    return companies.select("company_id", score.alias("score"))
 
 
 def employer_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import numpy as np
@@ -57,6 +58,17 @@ def test_rank_solves_its_equations(spark, odd_dir, case):
     assert all(abs(r.score - want[r.company_id]) <= 0.001 * want[r.company_id] for r in got)
 
 
+def checkpoints(spark):
+    return len(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*"))
+
+
+def test_rank_needs_few_rounds_where_scores_circle(spark):
+    flows = [(1, 2, 3), (2, 1, 1), (3, 1, 1), (3, 4, 1), (4, 5, 1), (5, 4, 2)]
+    before = checkpoints(spark)
+    employer_jobs.rank_by_moves(spark.createDataFrame(flows, "from_company_id long, to_company_id long, moves long"))
+    assert 2 < checkpoints(spark) - before < 30
+
+
 def test_stored_edges_equal_a_rebuild(spark, odd_dir, tmp_path):
     t = load_tables(spark, odd_dir)
     calendar = edge_calendar.EdgeCalendar(spark, str(tmp_path))
