@@ -109,27 +109,29 @@ def employer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_employers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each known company the ``k`` companies whose past and present staff overlaps most with its own.
 
-    Companies meet through the people they share, so only pairs with somebody in common ever arise.  Both
-    the counts and the best ``k`` are reduced before rows are shuffled, a hub employer included.
+    Companies meet through the people they share, so only pairs with somebody in common ever arise.  Every
+    step is dealt over as many tasks as there are job records for, so that a task's memory doesn't grow with the table.
     """
     t = load_tables(spark, data_dir)
     known = known_companies(t.companies)
-    staff = restrict_to_known(valid_employments(t.employments).select("person_id", "company_id").distinct(), known)
-    sizes = staff.groupBy("company_id").agg(F.count("*").alias("people"))
-    jobs = staff.groupBy("person_id").agg(F.sort_array(F.collect_set("company_id")).alias("companies")).where(F.size("companies") > 1)
+    tasks = record_tasks(t.employments)
+    staff = valid_employments(t.employments).select("person_id", "company_id").repartition(tasks, "person_id").distinct()
+    # Only known companies have a size, so pairs with others end where sizes are joined.
+    sizes = restrict_to_known(staff.groupBy("company_id").agg(F.count("*").alias("people")), known)
+    jobs = staff.groupBy("person_id").agg(F.sort_array(F.collect_list("company_id")).alias("companies")).where(F.size("companies") > 1)
     pairs = jobs.select("companies", F.posexplode("companies").alias("place", "one")).select(
         "one", F.explode(F.expr("slice(companies, place + 2, size(companies))")).alias("two")
     )
-    shared = pairs.groupBy("one", "two").agg(F.count("*").alias("shared"))
+    shared = pairs.repartition(tasks, "one", "two").groupBy("one", "two").agg(F.count("*").alias("shared"))
     one, two = (sizes.select(F.col("company_id").alias(name), F.col("people").alias(f"people_{name}")) for name in ("one", "two"))
-    compared = shared.join(one, "one").join(two, "two").withColumn(
+    compared = shared.repartition(tasks, "one").join(one, "one").repartition(tasks, "two").join(two, "two").withColumn(
         "similarity", F.col("shared") / (F.col("people_one") + F.col("people_two") - F.col("shared"))
     )
     both = compared.select(F.col("one").alias("company_id"), F.col("two").alias("related_id"), "shared", "similarity").unionByName(
         compared.select(F.col("two").alias("company_id"), F.col("one").alias("related_id"), "shared", "similarity")
     )
     best = Window.partitionBy("company_id").orderBy(F.desc("similarity"), F.desc("shared"), "related_id")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("company_id", "related_id", "rank", "shared", "similarity")
+    return both.repartition(tasks, "company_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("company_id", "related_id", "rank", "shared", "similarity")
 
 
 SIMILAR_EMPLOYERS_SQL = f"""

@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pytest
 
+from orgweave.operators import records
 from orgweave.operators.edges import graph_edges
 from orgweave.operators.records import STATUS_FIELDS, known_companies, restrict_to_known, stints
 from orgweave.plans import edge_calendar, employer_jobs, feed_diff, people_jobs
@@ -69,6 +70,14 @@ def test_rank_needs_few_rounds_where_scores_circle(spark):
     assert 2 < checkpoints(spark) - before < 30
 
 
+@pytest.mark.parametrize("job", [employer_jobs.similar_employers])
+def test_tasks_follow_the_number_of_job_records(spark, sf_dir, monkeypatch, job):
+    monkeypatch.setattr(records, "RECORDS_PER_TASK", 1000)
+    tasks = records.record_tasks(load_tables(spark, sf_dir).employments)
+    assert tasks > 20
+    assert job(spark, sf_dir).rdd.getNumPartitions() == tasks
+
+
 def test_stored_edges_equal_a_rebuild(spark, odd_dir, tmp_path):
     t = load_tables(spark, odd_dir)
     calendar = edge_calendar.EdgeCalendar(spark, str(tmp_path))
