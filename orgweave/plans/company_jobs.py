@@ -240,14 +240,8 @@ SELECT 'person', person_id, label FROM plabels
 """
 
 
-def undirected_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undirected name graph: company-company edges from acquisitions,
-    person-company edges from jobs, and lone companies as (label, null).
-
-    Each edge is stored once as (a, b) with a < b in binary string order; a
-    vertex is a label, so companies sharing a label are one vertex.
-    """
-    t = load_tables(spark, data_dir)
+def _name_links(t) -> tuple[DataFrame, DataFrame]:
+    """Linked labels (x, y), some more than once or both ways round, and the labels of lone companies."""
     companies = _company_labels(t)
     parent = companies.select(F.col("company_id").alias("parent_company_id"), F.col("label").alias("pl"))
     acquired = companies.select(F.col("company_id").alias("acquired_company_id"), F.col("label").alias("al"))
@@ -271,7 +265,6 @@ def undirected_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     def jobs(people: DataFrame) -> DataFrame:
         return people.join(companies.select("company_id", F.col("label").alias("y")), "company_id").select("x", "y").where(linked)
 
-    edges = acq.unionByName(jobs(people)).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     # Of people's labels, which begin with the person's id, only those that a company may share count here.
     alike = companies.select(F.regexp_extract("label", r"^(-?[0-9]+):", 1).try_cast("long").alias("person_id")).where("person_id IS NOT NULL")
     ends = acq.select(F.explode(F.array("x", "y")).alias("label")).unionByName(jobs(people).select(F.col("y").alias("label")))
@@ -281,9 +274,20 @@ def undirected_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("label")
         .distinct()
         .join(ends, "label", "left_anti")
-        .select(F.col("label").alias("a"), F.lit(None).cast("string").alias("b"))
     )
-    return edges.unionByName(lone)
+    return acq.unionByName(jobs(people)), lone
+
+
+def undirected_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undirected name graph: company-company edges from acquisitions,
+    person-company edges from jobs, and lone companies as (label, null).
+
+    Each edge is stored once as (a, b) with a < b in binary string order; a
+    vertex is a label, so companies sharing a label are one vertex.
+    """
+    links, lone = _name_links(load_tables(spark, data_dir))
+    edges = links.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return edges.unionByName(lone.select(F.col("label").alias("a"), F.lit(None).cast("string").alias("b")))
 
 
 UNDIRECTED_GRAPH_SQL = f"""
@@ -310,19 +314,13 @@ WHERE label IS NOT NULL AND label NOT IN (SELECT a FROM edges UNION SELECT b FRO
 def adjacency_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the undirected name graph with its sorted neighbours.
 
-    Edges are already distinct, so each vertex's list is built from unique
-    neighbours; a lone company gets an empty list.
+    Links go straight to both their ends, and repeated ones are dropped from the
+    lists there; a lone company gets an empty list.
     """
-    g = undirected_graph(spark, data_dir)
-    edges = g.where(F.col("b").isNotNull())
-    both = edges.select(F.col("a").alias("vertex"), F.col("b").alias("n")).unionByName(
-        edges.select(F.col("b").alias("vertex"), F.col("a").alias("n"))
-    )
-    linked = both.groupBy("vertex").agg(F.array_sort(F.collect_list("n")).alias("neighbours"))
-    lone = g.where(F.col("b").isNull()).select(
-        F.col("a").alias("vertex"), F.array().cast("array<string>").alias("neighbours")
-    )
-    return linked.unionByName(lone)
+    links, lone = _name_links(load_tables(spark, data_dir))
+    ends = F.array(F.struct(F.col("x").alias("vertex"), F.col("y").alias("n")), F.struct(F.col("y").alias("vertex"), F.col("x").alias("n")))
+    linked = links.select(F.inline(ends)).groupBy("vertex").agg(F.sort_array(F.array_distinct(F.collect_list("n"))).alias("neighbours"))
+    return linked.unionByName(lone.select(F.col("label").alias("vertex"), F.array().cast("array<string>").alias("neighbours")))
 
 
 ADJACENCY_LIST_SQL = f"""

@@ -91,3 +91,8 @@ def test_companies_named_like_people(spark, odd_dir, tmp_path):
     assert_same(graph, str(tmp_path), j.UNDIRECTED_GRAPH_SQL)
     lone = {row.a for row in graph.where("b IS NULL").collect()}
     assert lone == {"8:Cook", "9:Cook", "10:Cook", "99999999999999999999:Cook"}
+
+
+def test_adjacency_sends_links_once(spark, sf_dir):
+    plan = j.adjacency_list(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(vertex" in plan and "hashpartitioning(a#" not in plan
