@@ -19,6 +19,7 @@ from orgweave.operators.records import (
     ended,
     known_companies,
     person_company_status,
+    record_tasks,
     stints,
     valid_employments,
 )
@@ -367,12 +368,23 @@ FROM p GROUP BY parent_company_id
 """
 
 
+# In so many parts an employer's people are listed at first.
+PEOPLE_PARTS = 64
+
+
 def employees_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employer, known or not, with its number of stints and its people, past and present."""
+    """Each employer, known or not, with its number of stints and its people, past and present.
+
+    Both steps are dealt over as many tasks as there are job records for, and a hub's people are listed in parts first, so that
+    its task joins and sorts a few long lists of numbers.
+    """
     t = load_tables(spark, data_dir)
+    tasks = record_tasks(t.employments)
     per_person = stints(t.employments, ()).groupBy("company_id", "person_id").agg(F.count("*").alias("k"))
-    return per_person.groupBy("company_id").agg(
-        F.sum("k").alias("stints"), F.array_sort(F.collect_list("person_id")).alias("people")
+    dealt = per_person.withColumn("part", F.pmod(F.xxhash64("person_id"), F.lit(PEOPLE_PARTS))).repartition(tasks, "company_id", "part")
+    parts = dealt.groupBy("company_id", "part").agg(F.sum("k").alias("k"), F.collect_list("person_id").alias("people"))
+    return parts.repartition(tasks, "company_id").groupBy("company_id").agg(
+        F.sum("k").alias("stints"), F.sort_array(F.flatten(F.collect_list("people"))).alias("people")
     )
 
 

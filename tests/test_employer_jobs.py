@@ -12,7 +12,7 @@ import pytest
 from orgweave.operators import records
 from orgweave.operators.edges import graph_edges
 from orgweave.operators.records import STATUS_FIELDS, known_companies, restrict_to_known, stints
-from orgweave.plans import edge_calendar, employer_jobs, feed_diff, people_jobs
+from orgweave.plans import company_jobs, edge_calendar, employer_jobs, feed_diff, people_jobs
 from orgweave.sources.tables import load_tables
 from orgweave.streaming.jobs import GRAPH_CHANGE_STREAM_SQL
 from tests.oracle import assert_same
@@ -70,7 +70,7 @@ def test_rank_needs_few_rounds_where_scores_circle(spark):
     assert 2 < checkpoints(spark) - before < 30
 
 
-@pytest.mark.parametrize("job", [employer_jobs.similar_employers])
+@pytest.mark.parametrize("job", [employer_jobs.similar_employers, company_jobs.employees_by_company])
 def test_tasks_follow_the_number_of_job_records(spark, sf_dir, monkeypatch, job):
     monkeypatch.setattr(records, "RECORDS_PER_TASK", 1000)
     tasks = records.record_tasks(load_tables(spark, sf_dir).employments)
