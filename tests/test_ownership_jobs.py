@@ -98,3 +98,8 @@ def test_components_are_not_broadcast(spark, monkeypatch, capsys):
     assert connected_components(edges).count() == 5
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "BroadcastHashJoin" not in plans
+
+
+def test_groups_get_names_without_a_broadcast(spark, sf_dir):
+    plan = j.related_companies_by_group(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
