@@ -1,26 +1,26 @@
-"""What the change feed did to the graph: edges derived before and after it, for the touched pairs only.
+"""What the change feed did to the graph: for each pair of ends, its edges before and after the feed side by side.
 
-An edge can only change if the feed holds a record of its two ends, or brings the company that the edge waited for.  So
-landing rows are first reduced to such pairs, and both graphs are derived for those.
+All records of a person meet in one task, where both states of each job follow from them.  So the two graphs are never
+stored or compared as a whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.functions.dates import parse_job_date
-from orgweave.functions.order import ARRIVAL_COLUMNS, latest_by
-from orgweave.operators.edges import ACQUIRED
-from orgweave.operators.records import DEFAULT_AS_OF, acquisition_pairs, known_companies, valid_employments
+from orgweave.functions.order import ARRIVAL_COLUMNS
+from orgweave.operators.edges import ACQUIRED, EX_EMPLOYEE_OF, WORKS_AT
+from orgweave.operators.records import DEFAULT_AS_OF, acquisition_pairs, ended, known_companies, record_tasks, valid_employments
 from orgweave.plans.sql_parts import KNOWN_CTE, PAIRS_CTE, STINTS_CTE, status_cte
 from orgweave.session import shared_dir
 from orgweave.sources.entities import ACQUISITIONS, COMPANIES, PERSONS
 from orgweave.sources.feed import decode_messages, deliveries, feed_order, message_records, typed_changes
 from orgweave.sources.tables import load_tables, read_table
-from orgweave.streaming.handlers import STINT_KEYS, person_edges_for
+from orgweave.streaming.handlers import STINT_KEYS
 
 PAIR = ["person_id", "company_id"]
 
@@ -42,25 +42,32 @@ def feed_graph_diff(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
         fed.join(landed, list(ACQUISITIONS.keys), "left_anti").join(known_after.select(parent), "parent_company_id", "left_semi")
     ).distinct()
 
+    # Job records travel once, to the other records of their person; what remains of a pair is two ids and a few flags.
     columns = [*PAIR, "start_date", "end_date"]
-    changes = typed_changes(records, PERSONS).where("applicable").select(*columns, feed_order().alias("fed")).checkpoint()
+    changes = typed_changes(records, PERSONS).where("applicable").select(*columns, feed_order().alias("fed"))
     jobs = valid_employments(t.employments).select(*columns, F.struct(*ARRIVAL_COLUMNS).alias("landed"))
-    touched = jobs.join(changes.select(*PAIR).distinct(), PAIR, "left_semi").unionByName(
-        jobs.join(arrived, "company_id", "left_semi").join(changes.select(*PAIR).distinct(), PAIR, "left_anti")
-    )
-    rows = touched.unionByName(changes, allowMissingColumns=True)
-    rows = rows.withColumns({"start_date": parse_job_date("start_date"), "end_date": parse_job_date("end_date")}).checkpoint()
-
-    def edges(rows: DataFrame, known: DataFrame) -> DataFrame:
-        order = F.struct(F.col("fed").isNotNull(), "fed", "landed")
-        return person_edges_for(latest_by(rows, STINT_KEYS, ["end_date"], order), known, as_of)
-
-    before, after = edges(rows.where("fed IS NULL"), known).checkpoint(), edges(rows, known_after).checkpoint()
-    added = after.join(before, ["type", "src", "dst"], "left_anti").unionByName(
-        acquired.select(F.lit(ACQUIRED).alias("type"), F.col("parent_company_id").alias("src"), F.col("acquired_company_id").alias("dst"))
-    )
-    removed = before.join(after, ["type", "src", "dst"], "left_anti")
-    return added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed")))
+    rows = jobs.unionByName(changes, allowMissingColumns=True).repartition(record_tasks(t.employments), "person_id")
+    rows = rows.withColumns({"start_date": parse_job_date("start_date"), "end_date": parse_job_date("end_date")})
+    stints = rows.groupBy(*STINT_KEYS).agg(
+        F.max_by(F.struct("end_date"), "landed").alias("before"), F.max_by(F.struct("end_date"), "fed").alias("fed")
+    ).withColumn("after", F.coalesce("fed", "before"))
+
+    def holds(stint: str, has_ended: bool) -> Column:
+        over = ended(as_of, f"{stint}.end_date")
+        return F.bool_or(F.col(stint).isNotNull() & (over if has_ended else ~over))
+
+    edges = {WORKS_AT: False, EX_EMPLOYEE_OF: True}
+    flags = {f"{when}_{type}": holds(when, has_ended) for type, has_ended in edges.items() for when in ("before", "after")}
+    pairs = stints.groupBy(*PAIR).agg(*(flag.alias(name) for name, flag in flags.items()))
+    companies = known.withColumn("known", F.lit(True)).unionByName(arrived.withColumn("known", F.lit(False)))
+    both = [
+        F.struct(F.lit(type).alias("type"), (F.col("known") & F.col(f"before_{type}")).alias("before"), F.col(f"after_{type}").alias("after"))
+        for type in edges
+    ]
+    changed = pairs.join(companies, "company_id").select(F.col("person_id").alias("src"), F.col("company_id").alias("dst"), F.inline(F.array(*both))).where("before <> after")
+    return acquired.select(
+        F.lit(ACQUIRED).alias("type"), F.col("parent_company_id").alias("src"), F.col("acquired_company_id").alias("dst"), F.lit("added").alias("change")
+    ).unionByName(changed.select("type", "src", "dst", F.when(F.col("after"), "added").otherwise("removed").alias("change")))
 
 
 GRAPH_BEFORE_FEED_SQL = f"""

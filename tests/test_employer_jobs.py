@@ -70,6 +70,12 @@ def test_rank_needs_few_rounds_where_scores_circle(spark):
     assert 2 < checkpoints(spark) - before < 30
 
 
+def test_feed_diff_stores_no_graph(spark, odd_dir):
+    before = checkpoints(spark)
+    feed_diff.feed_graph_diff(spark, odd_dir).collect()
+    assert checkpoints(spark) - before == 2  # the feed's records, and companies that it brings
+
+
 @pytest.mark.parametrize("job", [employer_jobs.similar_employers, company_jobs.employees_by_company])
 def test_tasks_follow_the_number_of_job_records(spark, sf_dir, monkeypatch, job):
     monkeypatch.setattr(records, "RECORDS_PER_TASK", 1000)
