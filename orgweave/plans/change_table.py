@@ -18,6 +18,22 @@ from pyspark.sql import functions as F
 from orgweave.plans.store import GraphStore
 
 
+def merged(base: DataFrame, changes: DataFrame, keys: Sequence[str], position: str, first: Sequence[str] = ()) -> DataFrame:
+    """``base`` with all ``changes``: per key, the values of the latest one by ``position``, and those of the base that no change supplies.
+
+    Columns named in ``first`` keep the base's value; rows that the base lacks get the least that their changes supply.
+    """
+    replaced = [column for column in changes.columns if column not in (*keys, *first)]
+    kept = [column for column in base.columns if column not in (*keys, *replaced)]
+    rows = base.withColumn("_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    latest = F.max_by(F.struct(*replaced), F.struct(F.col(position).isNotNull(), position))
+    stored = F.max_by(F.struct(F.lit(True), *kept), "_stored")
+    one = rows.groupBy(*keys).agg(latest.alias("_latest"), stored.alias("_kept"), *(F.min(column).alias(f"_first_{column}") for column in first))
+    values = {column: F.col(f"_latest.{column}" if column in replaced else f"_kept.{column}") for column in [*replaced, *kept]}
+    values |= {column: F.when(F.col("_kept").isNull(), F.col(f"_first_{column}")).otherwise(values[column]) for column in first}
+    return one.select(*keys, *(values[column].alias(column) for column in base.columns if column not in keys))
+
+
 class ChangeTable:
     """``keys`` name a row, null being a value like any other; ``position`` is the column by which changes are ordered."""
 
@@ -53,14 +69,7 @@ class ChangeTable:
         changes = self.changes.read("rows", pending[0])
         for version in pending[1:]:
             changes = changes.unionByName(self.changes.read("rows", version))
-        replaced = [column for column in changes.columns if column not in self.keys]
-        kept = [column for column in base.columns if column not in [*self.keys, *replaced]]
-        rows = base.withColumn("_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-        latest = F.max_by(F.struct(*replaced), F.struct(F.col(self.position).isNotNull(), self.position))
-        stored = F.max_by(F.struct(F.lit(True), *kept), "_stored")
-        merged = rows.groupBy(*self.keys).agg(latest.alias("_latest"), stored.alias("_kept"))
-        values = {column: F.col(f"_latest.{column}" if column in replaced else f"_kept.{column}") for column in [*replaced, *kept]}
-        return merged.select(*self.keys, *(values[column].alias(column) for column in base.columns if column not in self.keys))
+        return merged(base, changes, self.keys, self.position)
 
     def merge(self) -> None:
         """Writes a new base that holds all changes so far; the old one stays for those who read it."""

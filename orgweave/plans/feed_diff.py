@@ -20,7 +20,7 @@ from orgweave.session import shared_dir
 from orgweave.sources.entities import ACQUISITIONS, COMPANIES, PERSONS
 from orgweave.sources.feed import decode_messages, deliveries, feed_order, message_records, typed_changes
 from orgweave.sources.tables import load_tables, read_table
-from orgweave.streaming.handlers import STINT_KEYS
+from orgweave.streaming.graph import STINT_KEYS
 
 PAIR = ["person_id", "company_id"]
 

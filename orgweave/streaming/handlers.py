@@ -1,4 +1,4 @@
-"""Micro-batch handlers: how one batch of feed messages changes the stored graph.
+"""Micro-batch handlers: how one batch of feed messages changes the stored companies and statistics.
 
 Every handler is a pure function of (batch, previous tables, stamp) returning
 the next tables, built with joins and aggregations only.
@@ -10,18 +10,12 @@ arrive in any order: the result is the same.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.functions.clock import epoch_millis
-from orgweave.functions.dates import parse_job_date
 from orgweave.functions.order import latest_by
-from orgweave.operators.edges import ACQUIRED, EX_EMPLOYEE_OF, WORKS_AT
-from orgweave.operators.records import DEFAULT_AS_OF, ended
 from orgweave.operators.upsert import upsert
-from orgweave.sources.entities import ACQUISITIONS, BY_TOPIC, COMPANIES, PERSONS
+from orgweave.sources.entities import BY_TOPIC, COMPANIES
 from orgweave.sources.feed import DELIVERY, decode_messages, deliveries, feed_order, message_records, typed_changes
 
 # Where in the feed a stored row's last change stood; null for rows from landing records.
@@ -74,138 +68,6 @@ def company_batch(batch: DataFrame, state: dict[str, DataFrame], stamp: Column,
     }
 
 
-# ---------------------------------------------------------------- whole graph
-
-STINT_KEYS = ["person_id", "company_id", "start_date"]
-
-
-def _stint_rows(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("start_date", parse_job_date("start_date")).withColumn(
-        "end_date", parse_job_date("end_date")
-    )
-
-
-def seed_graph(companies: DataFrame, acquisitions: DataFrame, employments: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
-    """All graph tables from landing rows with non-null keys (no file is rejected)."""
-
-    def stamped(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-        last = latest_by(rows, keys, columns, extra={"created": F.min("loaded_at")})
-        return last.withColumns({"updated": F.lit(None).cast("timestamp"), POSITION: not_from_feed()})
-
-    acq = acquisitions.where(F.col("parent_company_id").isNotNull() & F.col("acquired_company_id").isNotNull())
-    emp = employments.where(F.col("person_id").isNotNull() & F.col("company_id").isNotNull())
-    tables = {
-        "organizations": seed_organizations(companies),
-        "acquisitions": stamped(acq, list(ACQUISITIONS.keys), ["merged_into_parent_company"]),
-        "subsidiaries": stamped(acq, ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"]),
-        "persons": stamped(emp, ["person_id"], ["company_id", "employment_title", "start_date", "end_date"]),
-        "stints": stamped(_stint_rows(emp), STINT_KEYS, ["employment_title", "end_date"]),
-    }
-    tables["edges"] = derive_edges(tables["organizations"], tables["acquisitions"], tables["stints"], as_of)
-    return tables
-
-
-def person_edges_for(stints: DataFrame, known: DataFrame, as_of: dt.date) -> DataFrame:
-    is_ended = ended(as_of)
-    status = stints.groupBy("person_id", "company_id").agg(
-        F.bool_or(~is_ended).alias("has_open"), F.bool_or(is_ended).alias("has_ended")
-    ).join(known, "company_id", "left_semi")
-    works = status.where("has_open").select(F.lit(WORKS_AT).alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
-    former = status.where("has_ended").select(F.lit(EX_EMPLOYEE_OF).alias("type"), F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
-    return works.unionByName(former)
-
-
-def acquired_for(acquisitions: DataFrame, known: DataFrame) -> DataFrame:
-    return acquisitions.join(known.withColumnRenamed("company_id", "parent_company_id"), "parent_company_id", "left_semi").select(
-        F.lit(ACQUIRED).alias("type"), F.col("parent_company_id").alias("src"), F.col("acquired_company_id").alias("dst")
-    )
-
-
-def derive_edges(organizations: DataFrame, acquisitions: DataFrame, stints: DataFrame, as_of: dt.date) -> DataFrame:
-    known = organizations.select("company_id")
-    return acquired_for(acquisitions, known).unionByName(person_edges_for(stints, known, as_of))
-
-
-def graph_batch_handler(as_of: dt.date = DEFAULT_AS_OF):
-    """A handler applying all three topics, routed by topic, in the order a seed load uses.
-
-    Three stages: the batch's typed changes; the upserted node, stint and
-    acquisition tables; then the edges, from the tables written before.
-    """
-
-    def handle(batch: DataFrame, state: dict[str, DataFrame], stamp: Column, batch_id: int) -> list:
-        decoded = decode_messages(deliveries(batch))
-        records = message_records(decoded)
-        company = typed_changes(records, COMPANIES)
-        acq = typed_changes(records, ACQUISITIONS)
-        person = _stint_rows(typed_changes(records, PERSONS).withColumn("start_text", F.col("start_date")).withColumn("end_text", F.col("end_date")))
-        columns = ["topic", "partition", "offset", "pos", "applicable"]
-        parsed = company.select(columns).unionByName(acq.select(columns)).unionByName(person.select(columns))
-        changes = {
-            "_company_changes": company.where("applicable"),
-            "_acquisition_changes": acq.where("applicable"),
-            "_person_changes": person.where("applicable"),
-            "set_aside": set_aside(decoded, parsed)
-            .withColumn("batch_id", F.lit(batch_id))
-            .withColumn("batch_millis", epoch_millis(stamp)),
-        }
-
-        def upserts(w: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            people = w["_person_changes"].drop("start_date", "end_date").withColumnRenamed("start_text", "start_date").withColumnRenamed("end_text", "end_date")
-            return {
-                "organizations": upsert(
-                    state["organizations"], last_change(w["_company_changes"], ["company_id"], ["company_name", "headcount"]),
-                    ["company_id"], ["company_name", "headcount"], stamp, POSITION,
-                ),
-                "acquisitions": upsert(
-                    state["acquisitions"],
-                    last_change(w["_acquisition_changes"], list(ACQUISITIONS.keys), ["merged_into_parent_company"]),
-                    list(ACQUISITIONS.keys), ["merged_into_parent_company"], stamp, POSITION,
-                ),
-                "subsidiaries": upsert(
-                    state["subsidiaries"],
-                    last_change(w["_acquisition_changes"], ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"]),
-                    ["acquired_company_id"], ["parent_company_id", "merged_into_parent_company"], stamp, POSITION,
-                ),
-                "persons": upsert(
-                    state["persons"],
-                    last_change(people, ["person_id"], ["company_id", "employment_title", "start_date", "end_date"]),
-                    ["person_id"], ["company_id", "employment_title", "start_date", "end_date"], stamp, POSITION,
-                ),
-                "stints": upsert(
-                    state["stints"],
-                    last_change(w["_person_changes"], STINT_KEYS, ["employment_title", "end_date"]),
-                    STINT_KEYS, ["employment_title", "end_date"], stamp, POSITION,
-                ),
-            }
-
-        def edges(w: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            known = w["organizations"].select("company_id")
-            arrived = known.join(state["organizations"].select("company_id"), "company_id", "left_anti")
-            # ACQUIRED edges are never withdrawn: add the batch's pairs and those whose parent just arrived.
-            touched_pairs = w["_acquisition_changes"].select(*ACQUISITIONS.keys).unionByName(
-                w["acquisitions"].join(arrived.withColumnRenamed("company_id", "parent_company_id"), "parent_company_id", "left_semi")
-                .select(*ACQUISITIONS.keys)
-            ).distinct()
-            new_acquired = acquired_for(touched_pairs, known)
-            # Person edges are recomputed for every pair the batch touched or whose company just arrived.
-            touched_people = w["_person_changes"].select("person_id", "company_id").unionByName(
-                w["stints"].join(arrived, "company_id", "left_semi").select("person_id", "company_id")
-            ).distinct()
-            recomputed = person_edges_for(
-                w["stints"].join(touched_people, ["person_id", "company_id"], "left_semi"), known, as_of
-            )
-            touched_edges = touched_people.select(F.col("person_id").alias("src"), F.col("company_id").alias("dst"))
-            kept = state["edges"].join(
-                touched_edges.withColumn("_person_edge", F.lit(True)), ["src", "dst"], "left"
-            ).where(F.col("_person_edge").isNull() | (F.col("type") == ACQUIRED)).drop("_person_edge")
-            return {"edges": kept.unionByName(new_acquired).unionByName(recomputed).distinct()}
-
-        return [changes, upserts, edges]
-
-    return handle
-
-
 # ---------------------------------------------------------------- statistics
 
 

@@ -21,11 +21,9 @@ from orgweave.session import run_dir
 from orgweave.sources.entities import COMPANIES
 from orgweave.sources.feed import decode_messages
 from orgweave.sources.tables import load_tables
+from orgweave.streaming.graph import StoredGraph, graph_batch_handler
 from orgweave.streaming.handlers import (
     company_batch,
-    derive_edges,
-    graph_batch_handler,
-    seed_graph,
     seed_organizations,
     stats_batch,
 )
@@ -112,19 +110,13 @@ def graph_change_stream(
     acquisitions; add ACQUIRED edges for new pairs and for pairs whose parent
     just arrived; recompute person edges for every person-employer pair the
     batch touched or whose company just arrived (adding and retiring edges);
-    set bad messages and records aside.
+    set bad messages and records aside.  Only what changes is written.
     """
-    store = _store(spark, store_dir, "graph-stream")
-    if store.latest() is None:
-        t = load_tables(spark, data_dir)
-        seed = seed_graph(t.companies, t.acquisitions, t.employments, as_of)
-        seed.pop("edges")
-        written = {name: store.write_table(0, name, df) for name, df in seed.items()}
-        store.write_table(0, "edges", derive_edges(written["organizations"], written["acquisitions"], written["stints"], as_of))
-        store.publish(0)
+    graph = StoredGraph(_store(spark, store_dir, "graph-stream"))
+    graph.seed(load_tables(spark, data_dir), as_of)
     stream = read_feed_stream(spark, feed_dir or data_dir, file_glob, max_files_per_trigger)
-    run_stream(spark, stream, store, graph_batch_handler(as_of))
-    return store.read("edges").select("type", "src", "dst")
+    run_stream(spark, stream, graph.store, graph_batch_handler(graph, as_of))
+    return graph.edges()
 
 
 def feed_hourly_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from orgweave.plans.store import GraphStore
 from orgweave.sources.tables import SCHEMAS
 from orgweave.streaming import jobs as j
+from orgweave.streaming.graph import StoredGraph
 from orgweave.streaming.orphans import WaitingList, stream_orphan_relink
 from tests.oracle import assert_same
 
@@ -111,3 +113,39 @@ def test_rows_leave_the_list_with_the_batch_that_brings_their_company(spark, tmp
     # A late message shows that the company had arrived before the acquisition.
     late = ("companies", 0, 0, dt.datetime(2024, 7, 1, 0, 1, 30), b'[{"company_id": 7}]')
     assert apply(2, late) == ([(6, 8)], [(5, 7)])
+
+
+def test_graph_batches_write_only_what_they_change(spark, tmp_path):
+    """Made up for the test: five companies and jobs are stored, then two batches touch one of each and bring a missing company."""
+    day = dt.datetime(2024, 1, 1)
+    landed = {
+        "company_records": [(n, f"Company {n}", n, "f", n, day) for n in range(5)],
+        "acquisition_records": [(9, 1, True, "f", 0, day)],
+        "employment_records": [(n, n, "Cook", "2020-01-01", None, "f", n, day) for n in range(5)] + [(9, 7, "Cook", None, None, "f", 5, day)],
+    }
+    for name, rows in landed.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def apply(number, *messages):
+        rows = [(topic, 0, offset, day, json.dumps([record]).encode()) for topic, offset, record in messages]
+        spark.createDataFrame(rows, SCHEMAS["feed_messages"]).coalesce(1).write.parquet(str(tmp_path / f"feed_{number}.parquet"))
+        found = j.graph_change_stream(spark, str(tmp_path), str(tmp_path / "store"), feed_dir=str(tmp_path / f"feed_*.parquet"), file_glob="*.parquet")
+        return sorted(tuple(r) for r in found.where("src IN (0, 7, 9)").collect())
+
+    over = {"person_id": 0, "company_id": 0, "employment_title": "Chef", "start_date": "2020-01-01", "end_date": "2021-01-01"}
+    assert apply(1, ("persons", 5, over), ("companies", 6, {"company_id": 0, "company_name": "New"})) == [("EX_EMPLOYEE_OF", 0, 0)]
+    late = {**over, "end_date": None}  # was sent before the job's end
+    assert apply(2, ("persons", 1, late), ("companies", 2, {"company_id": 9})) == [("ACQUIRED", 9, 1), ("EX_EMPLOYEE_OF", 0, 0), ("WORKS_AT", 7, 9)]
+
+    store = GraphStore(spark, str(tmp_path / "store"))
+    assert store.versions() == [0, 1, 2]
+    assert [store.read(name, 1).count() for name in ("organizations", "persons", "stints", "acquisitions")] == [1, 1, 1, 0]
+    graph = StoredGraph(store)
+    companies = {r.company_id: r for r in graph.table("organizations").collect()}
+    assert sorted(companies) == [0, 1, 2, 3, 4, 9]
+    assert (companies[0].company_name, companies[0].created, companies[1].updated, companies[9].updated) == ("New", day, None, None)
+    assert companies[0].updated > day and companies[9].created > day
+    person = graph.table("persons").where("person_id = 0").first()
+    assert (person.employment_title, person.end_date, person.created) == ("Chef", "2021-01-01", day)
+    assert graph.table("stints").where("person_id = 0").first().end_date == dt.date(2021, 1, 1)
+    assert (graph.table("persons").count(), graph.table("stints").count()) == (6, 6)
